@@ -95,3 +95,43 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
+
+
+def blocked_running_sum(
+    df: DataFrame, group: Sequence[str], seq: str, value: str, out: str, block: int = 1 << 20
+) -> DataFrame:
+    """Running sum of ``value`` per group in ``seq`` order, inclusive of the row.
+
+    Rows are cut into blocks of ``block`` consecutive seq values. A window
+    numbers rows within (group, block), so no window partition holds more than
+    one block of one group; block totals (a small table with one row per group
+    and block) give each block its offset. Requires unique seq per group.
+    """
+    blk = F.floor(F.col(seq) / F.lit(block)).cast("bigint")
+    staged = df.withColumn("_blk", blk)
+    local = Window.partitionBy(*group, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_local", F.sum(value).over(local))
+    totals = staged.groupBy(*group, "_blk").agg(F.sum(value).alias("_bt"))
+    across = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_boff", F.coalesce(F.sum("_bt").over(across), F.lit(0))).drop("_bt")
+    return (
+        staged.join(offsets, [*group, "_blk"])
+        .withColumn(out, F.col("_boff") + F.col("_local"))
+        .drop("_blk", "_local", "_boff")
+    )
+
+
+def blocked_min_prefix(df: DataFrame, group: Sequence[str], seq: str, value: str, block: int = 1 << 20) -> DataFrame:
+    """Per group: the total of ``value`` and the minimum over its running sums
+    (in seq order), computed block-wise like ``blocked_running_sum``."""
+    blk = F.floor(F.col(seq) / F.lit(block)).cast("bigint")
+    local = Window.partitionBy(*group, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    staged = df.withColumn("_blk", blk).withColumn("_local", F.sum(value).over(local))
+    per_block = staged.groupBy(*group, "_blk").agg(
+        F.sum(value).alias("_bt"), F.min("_local").alias("_bmin")
+    )
+    across = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    with_off = per_block.withColumn("_boff", F.coalesce(F.sum("_bt").over(across), F.lit(0)))
+    return with_off.groupBy(*group).agg(
+        F.sum("_bt").alias("total"), F.min(F.col("_boff") + F.col("_bmin")).alias("min_prefix")
+    )
