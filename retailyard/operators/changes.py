@@ -642,15 +642,15 @@ def append_messages(reqs: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def new_turns(appended: DataFrame, messages: DataFrame) -> DataFrame:
-    """assistant_messages rows for accepted chat turns; opened ones get new
-    conversation ids above all existing ones."""
+    """assistant_messages rows (plus the request's seq) for accepted chat
+    turns; opened ones get new conversation ids above all existing ones."""
     opened = appended.filter(F.col("outcome") == "opened")
     opened = assign_ids(opened, [F.col("seq").asc()], messages, name="_new_conv", existing_col="conversation_id")
     joined = appended.filter(F.col("outcome") == "joined").withColumn("_new_conv", F.col("conversation_id"))
     turns = opened.unionByName(joined)
     turns = assign_ids(turns, [F.col("seq").asc()], messages)
     return turns.select(
-        "id", F.col("_new_conv").alias("conversation_id"), "channel",
+        "seq", "id", F.col("_new_conv").alias("conversation_id"), "channel",
         F.when(F.col("channel") == "staff", F.col("owner_id")).alias("user_id"),
         F.when(F.col("channel") == "shop", F.col("owner_id")).alias("customer_id"),
         F.lit("user").alias("role"), F.col("message").alias("content"), F.col("ts").alias("created_at"),

@@ -297,7 +297,7 @@ def append_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store chat turns; a turn without a conversation opens one."""
     t, run = Tables(spark, data_dir), _Run(spark, "append_messages")
     res = run.result(C.append_messages(_reqs(t, "chat"), t.assistant_messages), "decisions")
-    run.write(C.new_turns(res, t.assistant_messages), "new_messages")
+    run.write(C.new_turns(res, t.assistant_messages).drop("seq"), "new_messages")
     return res.select("seq", "request_id", "outcome", "title")
 
 

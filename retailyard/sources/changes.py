@@ -146,7 +146,7 @@ def distinct_feed(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
-def triage(feed: DataFrame, kinds=None) -> DataFrame:
+def triage(feed: DataFrame, kinds=None, dedupe: bool = True) -> DataFrame:
     """seq, kind, ts, body, valid, reason for every distinct seq.
 
     Reasons, first failing check wins: bad_json, unknown_kind, bad_type,
@@ -155,7 +155,7 @@ def triage(feed: DataFrame, kinds=None) -> DataFrame:
     """
     kinds = tuple(kinds) if kinds else KINDS
     v = F.try_parse_json(F.col("body"))
-    rows = distinct_feed(feed).withColumn("_v", v)
+    rows = (distinct_feed(feed) if dedupe else feed).withColumn("_v", v)
     is_object = F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False))
     type_expr = F.lit(None).cast("boolean")
     need_expr = F.lit(None).cast("boolean")
@@ -172,22 +172,20 @@ def triage(feed: DataFrame, kinds=None) -> DataFrame:
     return rows.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def requests(feed: DataFrame, kind: str, keep_invalid: bool = False) -> DataFrame:
+def parse_kind(checked: DataFrame, kind: str) -> DataFrame:
+    """Typed columns of one kind from triaged rows: seq, ts, then the kind's fields."""
+    cols = [F.col("seq"), F.col("ts")]
+    for name, cls in KIND_FIELDS[kind]:
+        target = ITEMS_TYPE if cls == ARR else _SPARK_TYPE[cls]
+        cols.append(F.try_variant_get(F.col("_v"), f"$.{name}", target).alias(name))
+    return checked.select(*cols)
+
+
+def requests(feed: DataFrame, kind: str) -> DataFrame:
     """Valid requests of one kind as typed columns: seq, ts, then the kind's fields.
 
     The kind filter is applied to the raw feed, so it reaches the Parquet scan
     and only that kind's rows are parsed.
     """
-    raw = feed.filter(F.col("kind") == kind)
-    checked = triage(raw, kinds=[kind])
-    if not keep_invalid:
-        checked = checked.filter("valid")
-    cols = [F.col("seq"), F.col("ts")]
-    for name, cls in KIND_FIELDS[kind]:
-        if cls == ARR:
-            cols.append(F.try_variant_get(F.col("_v"), f"$.{name}", ITEMS_TYPE).alias(name))
-        else:
-            cols.append(F.try_variant_get(F.col("_v"), f"$.{name}", _SPARK_TYPE[cls]).alias(name))
-    if keep_invalid:
-        cols += [F.col("valid"), F.col("reason")]
-    return checked.select(*cols)
+    checked = triage(feed.filter(F.col("kind") == kind), kinds=[kind])
+    return parse_kind(checked.filter("valid"), kind)

@@ -11,6 +11,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream source can watch for a table stored either as one
+    Parquet file or as a folder of them: a glob that matches exactly the table."""
+    return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema, so types never depend on the files.
 
