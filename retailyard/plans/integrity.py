@@ -143,3 +143,33 @@ def dashboard_export(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_A
     result = run.result(row)
     result.coalesce(1).write.option("ignoreNullFields", "false").mode("errorifexists").json(f"{run.dir}/summary")
     return result
+
+
+CHECK_REFERENCES_SQL = """
+WITH f AS (
+  SELECT 'inventory' t, 'product_id' c, x.id, x.product_id v FROM inventory x
+    WHERE x.product_id IS NOT NULL AND x.product_id NOT IN (SELECT id FROM products)
+  UNION ALL SELECT 'order_lines', 'product_id', x.id, x.product_id FROM order_lines x
+    WHERE x.product_id IS NOT NULL AND x.product_id NOT IN (SELECT id FROM products)
+  UNION ALL SELECT 'saved_products', 'product_id', x.id, x.product_id FROM saved_products x
+    WHERE x.product_id IS NOT NULL AND x.product_id NOT IN (SELECT id FROM products)
+  UNION ALL SELECT 'shop_orders', 'customer_id', x.id, x.customer_id FROM shop_orders x
+    WHERE x.customer_id IS NOT NULL AND x.customer_id NOT IN (SELECT id FROM shoppers)
+  UNION ALL SELECT 'order_returns', 'customer_id', x.id, x.customer_id FROM order_returns x
+    WHERE x.customer_id IS NOT NULL AND x.customer_id NOT IN (SELECT id FROM shoppers)
+  UNION ALL SELECT 'saved_products', 'customer_id', x.id, x.customer_id FROM saved_products x
+    WHERE x.customer_id IS NOT NULL AND x.customer_id NOT IN (SELECT id FROM shoppers)
+  UNION ALL SELECT 'assistant_messages', 'customer_id', x.id, x.customer_id FROM assistant_messages x
+    WHERE x.customer_id IS NOT NULL AND x.customer_id NOT IN (SELECT id FROM shoppers)
+  UNION ALL SELECT 'order_lines', 'order_id', x.id, x.order_id FROM order_lines x
+    WHERE x.order_id IS NOT NULL AND x.order_id NOT IN (SELECT id FROM shop_orders)
+  UNION ALL SELECT 'order_returns', 'order_id', x.id, x.order_id FROM order_returns x
+    WHERE x.order_id IS NOT NULL AND x.order_id NOT IN (SELECT id FROM shop_orders)
+  UNION ALL SELECT 'staff_tasks', 'assigned_to', x.id, x.assigned_to FROM staff_tasks x
+    WHERE x.assigned_to IS NOT NULL AND x.assigned_to NOT IN (SELECT id FROM staff)
+  UNION ALL SELECT 'staff_tasks', 'created_by', x.id, x.created_by FROM staff_tasks x
+    WHERE x.created_by IS NOT NULL AND x.created_by NOT IN (SELECT id FROM staff)
+  UNION ALL SELECT 'assistant_messages', 'user_id', x.id, x.user_id FROM assistant_messages x
+    WHERE x.user_id IS NOT NULL AND x.user_id NOT IN (SELECT id FROM staff))
+SELECT t AS child_table, c AS child_column, id AS child_id, v AS missing_value FROM f
+"""

@@ -39,7 +39,7 @@ def change_triage(spark: SparkSession, data_dir: str, files_per_trigger: int | N
     out = new_output_dir(spark, "change_triage")
     query = triage_stream(spark, stream_path(data_dir, "change_requests"), out, files_per_trigger)
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/index").select("seq", "kind", "ts", "valid", "reason")
+    return spark.read.parquet(f"{out}/requests").select("seq", "kind", "ts", "valid", "reason")
 
 
 def change_triage_batch(spark: SparkSession, data_dir: str) -> DataFrame:

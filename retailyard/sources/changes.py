@@ -172,13 +172,18 @@ def triage(feed: DataFrame, kinds=None, dedupe: bool = True) -> DataFrame:
     return rows.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def parse_kind(checked: DataFrame, kind: str) -> DataFrame:
-    """Typed columns of one kind from triaged rows: seq, ts, then the kind's fields."""
-    cols = [F.col("seq"), F.col("ts")]
+def parse_kind_columns(kind: str) -> list[Column]:
+    """Typed columns of one kind's fields, read from the parsed body ``_v``."""
+    cols = []
     for name, cls in KIND_FIELDS[kind]:
         target = ITEMS_TYPE if cls == ARR else _SPARK_TYPE[cls]
         cols.append(F.try_variant_get(F.col("_v"), f"$.{name}", target).alias(name))
-    return checked.select(*cols)
+    return cols
+
+
+def parse_kind(checked: DataFrame, kind: str) -> DataFrame:
+    """Typed columns of one kind from triaged rows: seq, ts, then the kind's fields."""
+    return checked.select(F.col("seq"), F.col("ts"), *parse_kind_columns(kind))
 
 
 def requests(feed: DataFrame, kind: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The change feed as a stream: drop redelivered copies, triage, and write
-typed valid requests per kind plus a quarantine of rejects.
+typed valid requests per kind plus a quarantine of rejects, in one table
+partitioned by kind.
 
 Copies are dropped with ``dropDuplicatesWithinWatermark`` on seq, so the
 dedupe state holds only the seqs of the watermark window, not every seq ever
@@ -14,7 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailyard.schema import FEEDS
-from retailyard.sources.changes import KIND_FIELDS, parse_kind, triage
+from retailyard.sources.changes import KIND_FIELDS, parse_kind_columns, triage
+
+
+def typed_requests(spark: SparkSession, out: str, kind: str) -> DataFrame:
+    """Valid requests of one kind written by ``triage_stream``, as typed columns."""
+    rows = spark.read.parquet(f"{out}/requests").filter((F.col("kind") == kind) & F.col("valid"))
+    return rows.select("seq", "ts", f"{kind}.*")
+
+
+def quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Rejected requests written by ``triage_stream``, with their raw body and reason."""
+    return spark.read.parquet(f"{out}/requests").filter(~F.col("valid")).select("seq", "kind", "ts", "body", "reason")
 
 
 def triage_stream(
@@ -27,20 +39,18 @@ def triage_stream(
     feed = reader.parquet(source).withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["seq"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = triage(batch, dedupe=False).persist()
-        try:
-            tag = f"batch={batch_id}"
-            checked.select("seq", "kind", "ts", "valid", "reason").write.mode("overwrite").parquet(
-                f"{out}/index/{tag}"
-            )
-            checked.filter(~F.col("valid")).select("seq", "kind", "ts", "body", "reason").write.mode(
-                "overwrite"
-            ).parquet(f"{out}/quarantine/{tag}")
-            for kind in KIND_FIELDS:
-                typed = parse_kind(checked.filter(F.col("valid") & (F.col("kind") == kind)), kind)
-                typed.write.mode("overwrite").parquet(f"{out}/valid/{kind}/{tag}")
-        finally:
-            checked.unpersist()
+        # One write per micro-batch: every row keeps its verdict; rejects keep
+        # the raw body; valid rows carry their typed fields in the struct
+        # column named after their kind. Replays overwrite the same folder.
+        checked = triage(batch, dedupe=False)
+        valid = F.col("valid")
+        typed = [
+            F.when(valid & (F.col("kind") == kind), F.struct(*parse_kind_columns(kind))).alias(kind)
+            for kind in KIND_FIELDS
+        ]
+        checked.select(
+            "seq", "kind", "ts", "valid", "reason", F.when(~valid, F.col("body")).alias("body"), *typed
+        ).write.mode("overwrite").partitionBy("kind").parquet(f"{out}/requests/batch={batch_id}")
 
     writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint")
     if available_now:
