@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailyard.functions.text import title_from
-from retailyard.operators.ranking import assign_ids, blocked_min_prefix
+from retailyard.operators.ranking import assign_ids, blocked_min_prefix, next_ids
 from retailyard.operators.views import conversations
 from retailyard.schema import ORDER_STATUSES, RETURN_STATUSES
 
 NEG_INF_SEQ = -(1 << 62)
+# New order lines get ids from (seq, position in the request); a request body
+# carries fewer items than this.
+ITEMS_PER_REQUEST = 1 << 20
 
 
 def _ids(df: DataFrame, col: str = "id", alias: str = "_k") -> DataFrame:
@@ -83,7 +86,7 @@ def create_orders(reqs: DataFrame, shoppers: DataFrame, products: DataFrame) ->
 def new_orders_and_lines(accepted: DataFrame, orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows to append for accepted new orders: ids above all existing ones,
     order numbers ``ORD-<year>-<id>``, status pending, created and updated at ``ts``."""
-    numbered = assign_ids(accepted, [F.col("seq").asc()], orders)
+    numbered = next_ids(accepted, F.col("seq"), orders)
     new_orders = numbered.select(
         "id",
         F.concat(F.lit("ORD-"), F.year("ts").cast("string"), F.lit("-"), F.col("id").cast("string")).alias("order_number"),
@@ -97,9 +100,8 @@ def new_orders_and_lines(accepted: DataFrame, orders: DataFrame, lines: DataFram
         F.col("it.quantity").cast("int").alias("quantity"),
         F.round(F.col("it.price"), 2).cast("decimal(10,2)").alias("price"),
     )
-    new_lines = assign_ids(exploded, [F.col("seq").asc(), F.col("_pos").asc()], lines).select(
-        "id", "order_id", "product_id", "quantity", "price"
-    )
+    key = F.col("seq") * F.lit(ITEMS_PER_REQUEST) + F.col("_pos")
+    new_lines = next_ids(exploded, key, lines).select("id", "order_id", "product_id", "quantity", "price")
     return new_orders, new_lines
 
 
@@ -202,13 +204,13 @@ def create_products(reqs: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def new_products_and_stock(accepted: DataFrame, products: DataFrame, inventory: DataFrame):
-    p = assign_ids(accepted, [F.col("seq").asc()], products)
+    p = next_ids(accepted, F.col("seq"), products)
     new_products = p.select(
         "id", "name", "sku", "description", F.round("price", 2).cast("decimal(10,2)").alias("price"),
         "category", F.col("ts").alias("created_at"),
     )
-    stock = assign_ids(p.select(F.col("id").alias("product_id"), "seq", "quantity", "low_stock_threshold", "ts"),
-                       [F.col("seq").asc()], inventory)
+    stock = next_ids(p.select(F.col("id").alias("product_id"), "seq", "quantity", "low_stock_threshold", "ts"),
+                     F.col("seq"), inventory)
     new_stock = stock.select(
         "id", "product_id", "quantity", "low_stock_threshold", F.col("ts").alias("last_updated")
     )
@@ -362,7 +364,7 @@ def request_returns(reqs: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def new_returns(accepted: DataFrame, returns: DataFrame) -> DataFrame:
-    r = assign_ids(accepted, [F.col("seq").asc()], returns)
+    r = next_ids(accepted, F.col("seq"), returns)
     return r.select(
         "id", "order_id", "customer_id", "reason", F.lit("pending").alias("status"), "refund_amount",
         F.lit(None).cast("string").alias("notes"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
@@ -434,7 +436,7 @@ def apply_task_changes(reqs: DataFrame, tasks: DataFrame) -> tuple[DataFrame, Da
         F.lit("todo").alias("status"), F.coalesce("priority", F.lit("medium")).alias("priority"),
         due.alias("due_date"), F.col("ts").alias("created_at"),
     )
-    new_tasks = assign_ids(creates, [F.col("seq").asc()], tasks).drop("seq")
+    new_tasks = next_ids(creates, F.col("seq"), tasks).drop("seq")
 
     edits = reqs.filter(F.col("op").isin("update", "status", "delete"))
     edits = _exists(edits, "id", tasks, flag="_known").filter("_known")
@@ -645,10 +647,11 @@ def new_turns(appended: DataFrame, messages: DataFrame) -> DataFrame:
     """assistant_messages rows (plus the request's seq) for accepted chat
     turns; opened ones get new conversation ids above all existing ones."""
     opened = appended.filter(F.col("outcome") == "opened")
-    opened = assign_ids(opened, [F.col("seq").asc()], messages, name="_new_conv", existing_col="conversation_id")
+    opened = next_ids(opened, F.col("seq"), messages, name="_new_conv", existing_col="conversation_id")
     joined = appended.filter(F.col("outcome") == "joined").withColumn("_new_conv", F.col("conversation_id"))
     turns = opened.unionByName(joined)
-    turns = assign_ids(turns, [F.col("seq").asc()], messages)
+    # Even offsets for the user turn, odd ones for the reply stored after it.
+    turns = next_ids(turns, F.col("seq") * 2, messages)
     return turns.select(
         "seq", "id", F.col("_new_conv").alias("conversation_id"), "channel",
         F.when(F.col("channel") == "staff", F.col("owner_id")).alias("user_id"),

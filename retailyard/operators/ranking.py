@@ -69,6 +69,19 @@ def with_positions(
     )
 
 
+def next_ids(
+    new_rows: DataFrame, key: Column, existing: DataFrame, name: str = "id", existing_col: str = "id"
+) -> DataFrame:
+    """New ids above every existing id: ``max(existing) + key``.
+
+    ``key`` must be a positive integer unique among the new rows (the
+    request's seq, or seq combined with a position); ids then follow key order
+    and need no shuffle at all. The maximum is a scalar subquery.
+    """
+    start = existing.agg(F.coalesce(F.max(existing_col), F.lit(0)).cast("bigint")).scalar()
+    return new_rows.withColumn(name, (start + key).cast("bigint"))
+
+
 def assign_ids(
     new_rows: DataFrame,
     order: Sequence[Column],
@@ -76,11 +89,9 @@ def assign_ids(
     name: str = "id",
     existing_col: str = "id",
 ) -> DataFrame:
-    """Give new rows ids above every existing id, increasing in ``order``.
-
-    The starting point is a scalar subquery over the existing ids; the
-    numbering is ``with_positions``, so no single task sees all new rows.
-    """
+    """Dense new ids above every existing id, increasing in ``order``, for rows
+    without a unique integer key. The numbering is ``with_positions``, so no
+    single task sees all new rows."""
     start = existing.agg(F.coalesce(F.max(existing_col), F.lit(0)).cast("bigint")).scalar()
     numbered = with_positions(new_rows, order, name="_newpos")
     return numbered.withColumn(name, (start + F.col("_newpos")).cast("bigint")).drop("_newpos")
@@ -98,9 +109,10 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
 
 
 def blocked_running_sum(
-    df: DataFrame, group: Sequence[str], seq: str, value: str, out: str, block: int = 1 << 20
+    df: DataFrame, group: Sequence[str], seq: str, values: dict[str, str], block: int = 1 << 20
 ) -> DataFrame:
-    """Running sum of ``value`` per group in ``seq`` order, inclusive of the row.
+    """Running sums per group in ``seq`` order, inclusive of the row; ``values``
+    maps each input column to its output column.
 
     Rows are cut into blocks of ``block`` consecutive seq values. A window
     numbers rows within (group, block), so no window partition holds more than
@@ -110,15 +122,18 @@ def blocked_running_sum(
     blk = F.floor(F.col(seq) / F.lit(block)).cast("bigint")
     staged = df.withColumn("_blk", blk)
     local = Window.partitionBy(*group, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    staged = staged.withColumn("_local", F.sum(value).over(local))
-    totals = staged.groupBy(*group, "_blk").agg(F.sum(value).alias("_bt"))
+    for i, v in enumerate(values):
+        staged = staged.withColumn(f"_local{i}", F.sum(v).over(local))
+    totals = staged.groupBy(*group, "_blk").agg(*[F.sum(v).alias(f"_bt{i}") for i, v in enumerate(values)])
     across = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_boff", F.coalesce(F.sum("_bt").over(across), F.lit(0))).drop("_bt")
-    return (
-        staged.join(offsets, [*group, "_blk"])
-        .withColumn(out, F.col("_boff") + F.col("_local"))
-        .drop("_blk", "_local", "_boff")
+    offsets = totals.select(
+        *group, "_blk",
+        *[F.coalesce(F.sum(f"_bt{i}").over(across), F.lit(0)).alias(f"_boff{i}") for i in range(len(values))],
     )
+    out = staged.join(offsets, [*group, "_blk"])
+    for i, target in enumerate(values.values()):
+        out = out.withColumn(target, F.col(f"_boff{i}") + F.col(f"_local{i}"))
+    return out.drop("_blk", *[f"_local{i}" for i in range(len(values))], *[f"_boff{i}" for i in range(len(values))])
 
 
 def blocked_min_prefix(df: DataFrame, group: Sequence[str], seq: str, value: str, block: int = 1 << 20) -> DataFrame:

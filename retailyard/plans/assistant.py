@@ -12,7 +12,7 @@ from retailyard.functions.text import clean_reply
 from retailyard.operators import assistant as A
 from retailyard.operators import changes as C
 from retailyard.operators.inference import client_from_settings, generate, prompt_messages
-from retailyard.operators.ranking import assign_ids
+from retailyard.operators.ranking import next_ids
 from retailyard.plans import SNAPSHOT_AS_OF
 from retailyard.plans.changes import _Run
 from retailyard.sources.changes import requests
@@ -242,8 +242,8 @@ def _store_replies(run: _Run, t: Tables, replies: DataFrame, decisions: DataFram
         .join(decisions.select("request_id", "seq"), "request_id")
         .join(conv, "seq")
     )
-    new_ids = turns.select("id")
-    stored = assign_ids(rows, [F.col("seq").asc()], t.assistant_messages.select("id").unionByName(new_ids))
+    # The reply takes the odd id right after its user turn's even one.
+    stored = next_ids(rows, F.col("seq") * 2 + 1, t.assistant_messages)
     run.write(
         stored.select("id", "conversation_id", "channel", "user_id", "customer_id", F.lit("assistant").alias("role"),
                       F.col("cleaned").alias("content"), F.col("_at").alias("created_at")),

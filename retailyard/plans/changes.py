@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retailyard.operators import changes as C
 from retailyard.operators import checkout as K
-from retailyard.operators.ranking import assign_ids
+from retailyard.operators.ranking import next_ids
 from retailyard.operators.views import resolve_accounts as resolve
 from retailyard.sources.changes import requests
 from retailyard.sources.tables import Tables
@@ -182,7 +182,7 @@ def add_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """New shoppers; emails must be new ignoring case."""
     t, run = Tables(spark, data_dir), _Run(spark, "add_customers")
     res = run.result(C.add_customers(_reqs(t, "customer_add"), t.shoppers), "decisions")
-    new = assign_ids(res.filter(F.col("outcome") == "ok"), [F.col("seq").asc()], t.shoppers).select(
+    new = next_ids(res.filter(F.col("outcome") == "ok"), F.col("seq"), t.shoppers).select(
         "id", "name", "email", "phone", "address", F.col("ts").alias("created_at")
     )
     run.write(new, "new_shoppers")
@@ -268,7 +268,7 @@ def _checkout(run: _Run, t: Tables, reqs: DataFrame, saved: DataFrame) -> DataFr
         new_orders.select(F.col("id").alias("order_id"), F.col("created_at").alias("_at"), "customer_id"),
         "customer_id",
     )
-    new_lines = assign_ids(lines, [F.col("order_id").asc(), F.col("line_id").asc()], t.order_lines).select(
+    new_lines = next_ids(lines, F.col("line_id"), t.order_lines).select(
         "id", "order_id", "product_id", F.col("qty").cast("int").alias("quantity"), "price"
     )
     run.write(new_lines, "new_order_lines")
