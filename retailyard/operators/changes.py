@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from retailyard.functions.text import title_from
 from retailyard.operators.ranking import assign_ids, blocked_min_prefix, next_ids
+from retailyard.operators.integrity import delete_rows
 from retailyard.operators.views import conversations
 from retailyard.schema import ORDER_STATUSES, RETURN_STATUSES
 
@@ -318,11 +319,12 @@ def delete_products(ids: DataFrame, products: DataFrame, inventory: DataFrame, l
             F.when(deleted, F.coalesce("_sn", F.lit(0))).otherwise(0).cast("bigint").alias("saved_removed"),
         )
     )
-    tables = {
-        "products": products.join(gone, products["id"] == gone["_d"], "left_anti"),
-        "inventory": inventory.join(gone, inventory["product_id"] == gone["_d"], "left_anti"),
-        "saved_products": saved.join(gone, saved["product_id"] == gone["_d"], "left_anti"),
-    }
+    # The stock and saved rows go with the product through its cascading keys.
+    tables, _ = delete_rows(
+        {"products": products, "inventory": inventory, "order_lines": lines, "saved_products": saved},
+        "products", gone.select(F.col("_d").alias("id")), depth=1,
+    )
+    tables = {k: v for k, v in tables.items() if k != "order_lines"}
     return result, tables
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailyard.schema import (
-    FOREIGN_KEYS, MESSAGE_ROLES, ORDER_STATUSES, RETURN_STATUSES, STAFF_ROLES, TABLES, TASK_PRIORITIES,
-    TASK_STATUSES, UNIQUE_KEYS,
+    CASCADE, FOREIGN_KEYS, MESSAGE_ROLES, ON_DELETE, ORDER_STATUSES, RESTRICT, RETURN_STATUSES, SET_NULL,
+    STAFF_ROLES, TABLES, TASK_PRIORITIES, TASK_STATUSES, UNIQUE_KEYS,
 )
 
 # Column rules of the entity tables: required values, enum domains (NULL
@@ -111,3 +111,68 @@ def row_problems(name: str, df: DataFrame) -> Column:
     for c, domain in ENUMS.get(name, {}).items():
         reasons.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*domain), F.lit(f"{c}:enum")))
     return F.array_compact(F.array(*reasons))
+
+
+def _children(parent: str):
+    return [(child, col, ON_DELETE[(child, col)]) for child, col, p in FOREIGN_KEYS if p == parent]
+
+
+def _referenced(ids: DataFrame, child: DataFrame, col: str) -> DataFrame:
+    """Ids (column ``_d``) that some child row names through ``col``."""
+    used = child.select(F.col(col).alias("_u")).filter(F.col("_u").isNotNull()).distinct()
+    return ids.join(used, ids["_d"] == used["_u"], "left_semi")
+
+
+def _blocked(tables: dict[str, DataFrame], name: str, ids: DataFrame, depth: int) -> DataFrame:
+    """Ids of ``name`` whose deletion a restricting child forbids, looking
+    through cascades down to ``depth`` levels."""
+    blocked = None
+    for child, col, action in _children(name):
+        if action == RESTRICT:
+            part = _referenced(ids, tables[child], col)
+        elif action == CASCADE and depth > 1:
+            rows = tables[child].select(F.col("id").alias("_d"), F.col(col).alias("_parent"))
+            rows = rows.join(ids.select(F.col("_d").alias("_pd")), F.col("_parent") == F.col("_pd"), "left_semi")
+            bad_rows = _blocked(tables, child, rows.select("_d"), depth - 1)
+            if bad_rows is None:
+                continue
+            part = (
+                rows.join(bad_rows.select(F.col("_d").alias("_bd")), F.col("_d") == F.col("_bd"), "left_semi")
+                .select(F.col("_parent").alias("_d"))
+            )
+        else:
+            continue
+        blocked = part if blocked is None else blocked.unionByName(part)
+    return None if blocked is None else blocked.distinct()
+
+
+def delete_rows(tables: dict[str, DataFrame], name: str, keys: DataFrame, depth: int = 2):
+    """Delete rows of ``name`` by id with the declared on-delete actions.
+
+    A key is blocked when a restricting child row names it, directly or
+    through a cascade (at most ``depth`` levels); a blocked key changes
+    nothing. Returns (new tables for every table touched, blocked ids).
+    """
+    ids = keys.select(F.col("id").alias("_d")).filter(F.col("_d").isNotNull()).distinct()
+    blocked = _blocked(tables, name, ids, depth)
+    gone = ids if blocked is None else ids.join(blocked.select(F.col("_d").alias("_b")), F.col("_d") == F.col("_b"), "left_anti")
+    out = {name: tables[name].join(gone, tables[name]["id"] == gone["_d"], "left_anti")}
+
+    def cascade(parent: str, removed: DataFrame, level: int) -> None:
+        for child, col, action in _children(parent):
+            base = out.get(child, tables[child])
+            if action == CASCADE:
+                hit = base.join(removed, base[col] == removed["_d"], "left_semi")
+                out[child] = base.join(removed, base[col] == removed["_d"], "left_anti")
+                if level < depth:
+                    cascade(child, hit.select(F.col("id").alias("_d")), level + 1)
+            elif action == SET_NULL:
+                marked = base.join(removed.withColumn("_hit", F.lit(True)), base[col] == removed["_d"], "left")
+                out[child] = marked.select(
+                    *[F.when(F.col("_hit"), F.lit(None).cast(base.schema[col].dataType)).otherwise(F.col(c)).alias(c)
+                      if c == col else F.col(c) for c in base.columns]
+                )
+
+    cascade(name, gone, 1)
+    empty = ids.limit(0)
+    return out, (blocked if blocked is not None else empty).select(F.col("_d").alias("id"))

@@ -143,3 +143,20 @@ FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
     ("staff_tasks", "created_by", "staff"),
     ("assistant_messages", "user_id", "staff"),
 )
+
+# What deleting a parent row does to the child rows of each foreign key.
+CASCADE, SET_NULL, RESTRICT = "cascade", "set_null", "restrict"
+ON_DELETE: dict[tuple[str, str], str] = {
+    ("inventory", "product_id"): CASCADE,
+    ("order_lines", "product_id"): RESTRICT,
+    ("saved_products", "product_id"): CASCADE,
+    ("shop_orders", "customer_id"): RESTRICT,
+    ("order_returns", "customer_id"): RESTRICT,
+    ("saved_products", "customer_id"): CASCADE,
+    ("assistant_messages", "customer_id"): CASCADE,
+    ("order_lines", "order_id"): CASCADE,
+    ("order_returns", "order_id"): RESTRICT,
+    ("staff_tasks", "assigned_to"): SET_NULL,
+    ("staff_tasks", "created_by"): RESTRICT,
+    ("assistant_messages", "user_id"): CASCADE,
+}

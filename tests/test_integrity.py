@@ -59,3 +59,26 @@ def test_dashboard_json_keeps_nulls(spark):
     out = spark.conf.get("retailyard.output.dir")
     files = glob.glob(os.path.join(out, "retailyard", "dashboard_export", "*", "summary", "part-*.json"))
     assert files and json.loads(open(files[0]).readline())["total_orders"] == spark_row[0].total_orders
+
+
+def test_delete_rows_cascades_sets_null_and_restricts(spark):
+    from retailyard.operators.integrity import delete_rows
+    from retailyard.schema import TABLES
+
+    def table(name, rows):
+        return spark.createDataFrame(rows, TABLES[name].schema)
+
+    # Made-up rows: staff 1 created a task (restricts), staff 2 is only assigned (set null)
+    # and owns a conversation (cascades).
+    tables = {
+        "staff": table("staff", [(1, "Ann", "a@x", "admin", None), (2, "Bo", "b@x", "support", None), (3, "Cy", "c@x", None, None)]),
+        "staff_tasks": table("staff_tasks", [(10, "t", None, 2, 1, "todo", "low", None, None)]),
+        "assistant_messages": table("assistant_messages", [(20, 5, "staff", 2, None, "user", "hi", None),
+                                                           (21, 6, "shop", None, 9, "user", "yo", None)]),
+    }
+    keys = spark.createDataFrame([(1,), (2,), (4,)], "id long")
+    out, blocked = delete_rows(tables, "staff", keys)
+    assert [r.id for r in blocked.collect()] == [1]
+    assert sorted(r.id for r in out["staff"].collect()) == [1, 3]
+    assert [(r.id, r.assigned_to, r.created_by) for r in out["staff_tasks"].collect()] == [(10, None, 1)]
+    assert [r.id for r in out["assistant_messages"].collect()] == [21]
