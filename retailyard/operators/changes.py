@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailyard.functions.text import title_from
-from retailyard.operators.ranking import assign_ids, blocked_min_prefix, next_ids
+from retailyard.operators.ranking import blocked_min_prefix, next_ids
 from retailyard.operators.integrity import delete_rows
 from retailyard.operators.views import conversations
 from retailyard.schema import ORDER_STATUSES, RETURN_STATUSES
@@ -586,7 +586,9 @@ def cart_states(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     )
     add_sum = F.aggregate(adds_after, F.lit(0).cast("bigint"), lambda acc, e: acc + e["qty"])
     qty = F.when(first_add.isNotNull(), F.coalesce(last_set["qty"], F.lit(0)) + add_sum)
-    return per.select("customer_id", "product_id", qty.alias("quantity"), "touched")
+    # The seq of a pair's last live add is unique to the pair: a key for new line ids.
+    last_add = F.array_max(F.transform(F.filter(live, lambda e: e["op"] == "add"), lambda e: e["seq"]))
+    return per.select("customer_id", "product_id", qty.alias("quantity"), "touched", last_add.alias("last_add_seq"))
 
 
 def apply_cart_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
@@ -599,7 +601,8 @@ def apply_cart_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
 def carts_after_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     """The whole cart list after the changes, as saved_products rows (list 'cart').
 
-    Untouched lines keep their id; new lines get new ids above all saved rows.
+    Untouched lines keep their id; new lines get ids above all saved rows,
+    keyed by the seq of their last add.
     """
     states = cart_states(reqs, saved).filter(F.col("quantity").isNotNull())
     stored = saved.filter(F.col("list") == "cart").select(
@@ -613,8 +616,8 @@ def carts_after_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
         F.col("_sid").alias("id"), F.lit("cart").alias("list"), "customer_id", "product_id",
         F.col("quantity").cast("int").alias("quantity"), F.col("_at").alias("created_at"),
     )
-    fresh = joined.filter(F.col("_sid").isNull()).select("customer_id", "product_id", "quantity")
-    fresh = assign_ids(fresh, [F.col("customer_id").asc(), F.col("product_id").asc()], saved).select(
+    fresh = joined.filter(F.col("_sid").isNull()).select("customer_id", "product_id", "quantity", "last_add_seq")
+    fresh = next_ids(fresh, F.col("last_add_seq"), saved).select(
         "id", F.lit("cart").alias("list"), "customer_id", "product_id",
         F.col("quantity").cast("int").alias("quantity"), F.lit(None).cast("timestamp").alias("created_at"),
     )

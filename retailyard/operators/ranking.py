@@ -22,6 +22,16 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over the session's shuffle partitions when it
+    arrives in fewer partitions than that, so heavy per-row work (parsing,
+    n-grams) uses every task; larger inputs are left as they are."""
+    parts = _partitions(df)
+    if df.rdd.getNumPartitions() >= parts:
+        return df
+    return df.repartition(parts, *keys)
+
+
 def with_positions(
     df: DataFrame,
     order: Sequence[Column],

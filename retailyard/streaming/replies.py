@@ -41,7 +41,10 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
 
 
 def _parsed(log: DataFrame, watermark: str) -> DataFrame:
-    return log.withWatermark("ts", watermark).select(
+    # The stateful operator shuffles by request_id anyway; doing it before the
+    # JSON parse lets every task parse its share of the lines.
+    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return log.withWatermark("ts", watermark).repartition(parts, "request_id").select(
         "request_id", F.col("seq").cast("long").alias("seq"), "ts", *parsed_columns(F.col("line"))
     )
 
