@@ -146,30 +146,85 @@ def distinct_feed(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
+def _class_ok(t: Column, cls: Column) -> Column:
+    """``_type_ok`` with the JSON type class as a column (NULL: undocumented field)."""
+    integral = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    ok = (
+        F.when(cls == INT, integral)
+        .when(cls == NUM, integral | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"))
+        .when(cls == STR, t == "STRING")
+        .when(cls == ARR, t.startswith("ARRAY"))
+        .otherwise(F.lit(True))
+    )
+    return t.isNull() | (t == "VOID") | cls.isNull() | ok
+
+
+def _spec_maps() -> tuple[Column, Column]:
+    """Literal lookup maps: "kind.field" -> JSON type class, and kind -> its
+    required fields as (field, op that waives it)."""
+    classes = []
+    for kind, fields in KIND_FIELDS.items():
+        for name, cls in fields:
+            classes += [F.lit(f"{kind}.{name}"), F.lit(cls)]
+    required = []
+    for kind, specs in REQUIRED.items():
+        items = []
+        for spec in specs:
+            name, _, cond = spec.partition(" ")
+            waive = cond.split("!=")[1] if cond else None
+            items.append(F.struct(F.lit(name).alias("f"), F.lit(waive).cast("string").alias("waive")))
+        required += [F.lit(kind), F.array(*items)]
+    return F.create_map(*classes), F.create_map(*required)
+
+
 def triage(feed: DataFrame, kinds=None, dedupe: bool = True) -> DataFrame:
     """seq, kind, ts, body, valid, reason for every distinct seq.
 
     Reasons, first failing check wins: bad_json, unknown_kind, bad_type,
     missing_field. ``kinds`` restricts the check to some kinds (others are
     then unknown), which lets a job filter the feed before parsing it.
+
+    With one kind the checks are written out field by field; for the whole
+    feed the body is cast to a map and its entries are checked against
+    literal spec maps, which keeps the expression small whatever the number
+    of kinds.
     """
     kinds = tuple(kinds) if kinds else KINDS
     v = F.try_parse_json(F.col("body"))
     rows = (distinct_feed(feed) if dedupe else feed).withColumn("_v", v)
     is_object = F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    type_expr = F.lit(None).cast("boolean")
-    need_expr = F.lit(None).cast("boolean")
-    for kind in kinds:
-        t_ok, present = _kind_checks(F.col("_v"), kind)
-        type_expr = F.when(F.col("kind") == kind, t_ok).otherwise(type_expr)
-        need_expr = F.when(F.col("kind") == kind, present).otherwise(need_expr)
+    if len(kinds) == 1:
+        type_expr, need_expr = _kind_checks(F.col("_v"), kinds[0])
+    else:
+        classes, required = _spec_maps()
+        fields = F.col("_vm")
+        rows = rows.withColumn("_vm", F.col("_v").try_cast("map<string,variant>"))
+        bad_field = F.exists(
+            F.map_entries(fields),
+            lambda e: ~_class_ok(
+                _json_type(e["value"]), F.try_element_at(classes, F.concat(F.col("kind"), F.lit("."), e["key"]))
+            ),
+        )
+        items_ok = F.when(F.col("kind") == "order_create", _items_ok(F.col("_v"))).otherwise(F.lit(True))
+        type_expr = ~bad_field & items_ok
+        op = F.coalesce(F.try_variant_get(F.col("_v"), "$.op", "string"), F.lit(""))
+
+        def absent(r: Column) -> Column:
+            t = _json_type(F.try_element_at(fields, r["f"]))
+            return (t.isNull() | (t == "VOID")) & (op != F.coalesce(r["waive"], F.lit("\u0000")))
+
+        need_expr = ~F.exists(
+            F.coalesce(F.try_element_at(required, F.col("kind")), F.array().cast("array<struct<f:string,waive:string>>")),
+            absent,
+        )
     reason = (
         F.when(~is_object, F.lit("bad_json"))
         .when(~F.col("kind").isin(*kinds), F.lit("unknown_kind"))
         .when(~type_expr, F.lit("bad_type"))
         .when(~need_expr, F.lit("missing_field"))
     )
-    return rows.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    out = rows.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return out.drop("_vm") if "_vm" in out.columns else out
 
 
 def parse_kind_columns(kind: str) -> list[Column]:

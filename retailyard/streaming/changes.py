@@ -42,6 +42,9 @@ def triage_stream(
         # One write per micro-batch: every row keeps its verdict; rejects keep
         # the raw body; valid rows carry their typed fields in the struct
         # column named after their kind. Replays overwrite the same folder.
+        # Batches that only move the watermark carry no rows and write nothing.
+        if batch.isEmpty():
+            return
         checked = triage(batch, dedupe=False)
         valid = F.col("valid")
         typed = [
