@@ -292,6 +292,51 @@ def adjust_stock(reqs: DataFrame, inventory: DataFrame) -> tuple[DataFrame, Data
     return changed, new_table.drop("_changed", "steps")
 
 
+def stock_after_changes(sets: DataFrame, adjusts: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stock after every set and adjustment request, interleaved in seq order.
+
+    A set replaces the quantity (no floor); an adjustment adds with a floor of
+    zero. Only adjustments after a product's last set matter, folded from the
+    set's quantity (or the stored one) as in ``adjust_stock``. Returns
+    (changed rows: id, product_id, quantity, low_stock_threshold,
+    last_updated, sets, adjustments; full new table).
+    """
+    last_set = sets.groupBy(F.col("product_id").alias("_sp")).agg(
+        F.max("seq").alias("_set_seq"), F.max_by("quantity", "seq").alias("_set_q"),
+        _latest_non_null("low_stock_threshold").alias("_set_t"), F.count(F.lit(1)).alias("sets"),
+    )
+    adj = adjusts.filter(F.col("adjustment").isNotNull())
+    adj = adj.join(last_set.select("_sp", "_set_seq"), adj["product_id"] == F.col("_sp"), "left")
+    live = adj.filter(F.col("_set_seq").isNull() | (F.col("seq") > F.col("_set_seq"))).drop("_sp", "_set_seq")
+    folded = blocked_min_prefix(live, ["product_id"], "seq", "adjustment").withColumnRenamed("product_id", "_fp")
+    counts = adj.groupBy(F.col("product_id").alias("_cp")).agg(F.count(F.lit(1)).alias("adjustments"))
+    last_ts = sets.select("product_id", "seq", "ts").unionByName(adj.select("product_id", "seq", "ts")).groupBy(
+        F.col("product_id").alias("_tp")
+    ).agg(F.max_by("ts", "seq").alias("_ts"))
+    joined = (
+        inventory.join(last_set, inventory["product_id"] == F.col("_sp"), "left")
+        .join(folded, inventory["product_id"] == F.col("_fp"), "left")
+        .join(counts, inventory["product_id"] == F.col("_cp"), "left")
+        .join(last_ts, inventory["product_id"] == F.col("_tp"), "left")
+    )
+    hit = F.col("_ts").isNotNull()
+    base = F.when(F.col("_sp").isNotNull(), F.col("_set_q")).otherwise(F.col("quantity")).cast("bigint")
+    folded_q = F.when(
+        F.col("_fp").isNotNull(), F.col("total") - F.least(-F.coalesce(base, F.lit(0)), F.col("min_prefix"))
+    ).otherwise(base)
+    new_table = joined.select(
+        "id", "product_id",
+        F.when(hit, folded_q.cast("int")).otherwise(F.col("quantity")).alias("quantity"),
+        F.when(hit, F.coalesce(F.col("_set_t").cast("int"), F.col("low_stock_threshold")))
+        .otherwise(F.col("low_stock_threshold")).alias("low_stock_threshold"),
+        F.when(hit, F.col("_ts")).otherwise(F.col("last_updated")).alias("last_updated"),
+        F.coalesce("sets", F.lit(0)).alias("sets"), F.coalesce("adjustments", F.lit(0)).alias("adjustments"),
+        hit.alias("_changed"),
+    )
+    changed = new_table.filter("_changed").drop("_changed")
+    return changed, new_table.drop("_changed", "sets", "adjustments")
+
+
 def delete_products(ids: DataFrame, products: DataFrame, inventory: DataFrame, lines: DataFrame,
                     saved: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Per requested id: missing, blocked (ever ordered) or deleted with the

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailyard.operators.ranking import top_per_group, with_positions
-from retailyard.schema import ORDER_STATUSES, TASK_STATUSES
+from retailyard.schema import ORDER_STATUSES, RETURN_STATUSES, TASK_STATUSES
 
 ACTIVE_STATUSES = ("pending", "processing", "shipped")
 
@@ -236,3 +236,16 @@ def dashboard_summary(orders, shoppers, products, inventory, returns, tasks, as_
         pending.scalar().alias("pending_returns"),
         open_tasks.scalar().alias("open_tasks"),
     )
+
+
+def returns_by_reason(returns: DataFrame) -> DataFrame:
+    """Per return reason type (the text before ': '): returns, returns per
+    status, refunds asked (NULL refunds count as none) and returns without a
+    refund amount."""
+    reason_type = F.trim(F.substring_index(F.col("reason"), ":", 1))
+    return returns.groupBy(reason_type.alias("reason_type")).agg(
+        F.count(F.lit(1)).alias("returns"),
+        *[F.sum(F.when(F.col("status") == s, 1).otherwise(0)).cast("bigint").alias(s) for s in RETURN_STATUSES],
+        F.coalesce(F.sum("refund_amount"), F.lit(0)).cast("decimal(20,2)").alias("refund_total"),
+        F.sum(F.when(F.col("refund_amount").isNull(), 1).otherwise(0)).cast("bigint").alias("without_refund"),
+    )

@@ -160,6 +160,14 @@ def adjust_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.result(changed)
 
 
+def stock_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock rows after all stock sets and adjustments, interleaved in seq order."""
+    t, run = Tables(spark, data_dir), _Run(spark, "stock_after_changes")
+    changed, table = C.stock_after_changes(_reqs(t, "stock_set"), _reqs(t, "stock_adjust"), t.inventory)
+    run.write(table, "inventory")
+    return run.result(changed)
+
+
 def create_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff-entered returns: order and shopper must exist, need not match."""
     t, run = Tables(spark, data_dir), _Run(spark, "create_returns")

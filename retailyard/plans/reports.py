@@ -204,3 +204,21 @@ SELECT CAST(COUNT(*) AS BIGINT) AS total_orders,
        (SELECT COUNT(*) FROM staff_tasks WHERE status <> 'done') AS open_tasks
 FROM shop_orders
 """
+
+
+def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns, status counts and refunds per return reason type."""
+    return R.returns_by_reason(Tables(spark, data_dir).order_returns)
+
+
+RETURNS_BY_REASON_SQL = """
+SELECT trim(split_part(reason, ':', 1)) AS reason_type, COUNT(*) AS returns,
+       CAST(COUNT(*) FILTER (WHERE status = 'pending') AS BIGINT) AS pending,
+       CAST(COUNT(*) FILTER (WHERE status = 'approved') AS BIGINT) AS approved,
+       CAST(COUNT(*) FILTER (WHERE status = 'rejected') AS BIGINT) AS rejected,
+       CAST(COUNT(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed,
+       CAST(COALESCE(SUM(refund_amount), 0) AS DECIMAL(20,2)) AS refund_total,
+       CAST(COUNT(*) FILTER (WHERE refund_amount IS NULL) AS BIGINT) AS without_refund
+FROM order_returns
+GROUP BY 1
+"""

@@ -210,3 +210,28 @@ def task_changes(data_dir: str) -> dict[int, tuple]:
             t = tasks[tid]
             out[tid] = (False, t["title"], t["status"], t["priority"], t["assigned_to"], t["due_date"])
     return out
+
+
+def stock_after_changes(data_dir: str) -> dict[int, tuple]:
+    events = []
+    for r in valid_requests(data_dir, "stock_set"):
+        events.append((r["seq"], "set", r))
+    for r in valid_requests(data_dir, "stock_adjust"):
+        if r.get("adjustment") is not None:
+            events.append((r["seq"], "adjust", r))
+    events.sort(key=lambda e: e[0])
+    out = {}
+    for i in table(data_dir, "inventory"):
+        mine = [e for e in events if e[2]["product_id"] == i["product_id"]]
+        if not mine:
+            continue
+        q, t = i["quantity"], i["low_stock_threshold"]
+        for _, kind, r in mine:
+            if kind == "set":
+                q = r.get("quantity")
+                if r.get("low_stock_threshold") is not None:
+                    t = r["low_stock_threshold"]
+            else:
+                q = max(0, (q or 0) + r["adjustment"])
+        out[i["id"]] = (q, t, mine[-1][2]["ts"])
+    return out

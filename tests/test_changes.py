@@ -72,3 +72,10 @@ SQL_PAIRS = [
 @pytest.mark.parametrize("job,sql", SQL_PAIRS, ids=[p[0].__name__ for p in SQL_PAIRS])
 def test_matches_sql(spark, job, sql, sf):
     assert assert_same(job(spark, _dir(sf)), duck(_dir(sf)), sql) > 0
+
+
+@pytest.mark.parametrize("sf", DIRS)
+def test_stock_after_changes_matches_serial_loop(spark, sf):
+    got = {r.id: (r.quantity, r.low_stock_threshold, r.last_updated)
+           for r in C.stock_after_changes(spark, _dir(sf)).collect()}
+    assert got == serial.stock_after_changes(_dir(sf))
