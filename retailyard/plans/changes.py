@@ -260,9 +260,10 @@ WHERE q.customer_id IS NOT NULL
 
 
 def _checkout(run: _Run, t: Tables, reqs: DataFrame, saved: DataFrame) -> DataFrame:
-    results, acc_lines = K.checkout_run(reqs, saved, t.products, t.inventory)
-    res = run.result(results)
-    acc_lines = run.spark.read.parquet(run.write(acc_lines, "accepted_lines"))
+    outcome = K.checkout_run(reqs, saved, t.products, t.inventory)
+    res = run.result(outcome.results)
+    acc_lines = run.spark.read.parquet(run.write(outcome.accepted_lines, "accepted_lines"))
+    outcome.release()
     ok = res.filter(F.col("outcome") == "ok").join(
         reqs.select(F.col("seq").alias("_s"), "address", "notes", "ts"), F.col("seq") == F.col("_s")
     )
