@@ -571,6 +571,17 @@ def apply_staff_changes(reqs: DataFrame, staff: DataFrame, tasks: DataFrame, mes
 
 # ---------------------------------------------------------------- saved lists
 
+PAIR = ["customer_id", "product_id"]
+
+
+def _with_pair_stats(events: DataFrame, stats: DataFrame) -> DataFrame:
+    """Events joined to their pair's aggregates (a join on the pair, never a
+    per-pair list, so a pair with a huge history stays spread out)."""
+    renamed = stats.withColumnRenamed("customer_id", "_sc").withColumnRenamed("product_id", "_sp")
+    cond = (events["customer_id"] == renamed["_sc"]) & (events["product_id"] == renamed["_sp"])
+    return events.join(renamed, cond, "inner").drop("_sc", "_sp")
+
+
 def apply_wishlist_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     stored = saved.filter(F.col("list") == "wishlist").select(
         F.lit(NEG_INF_SEQ).alias("seq"), F.col("created_at").alias("ts"), F.lit("add").alias("op"),
@@ -579,27 +590,27 @@ def apply_wishlist_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     events = reqs.filter(F.col("op").isin("add", "remove")).select(
         "seq", "ts", "op", "customer_id", "product_id", F.lit(True).alias("_req")
     ).unionByName(stored)
-    per = events.groupBy("customer_id", "product_id").agg(
+    per = events.groupBy(*PAIR).agg(
         F.max("_req").alias("_touched"),
         F.max_by("op", "seq").alias("_last"),
         F.max(F.when(F.col("op") == "remove", F.col("seq"))).alias("_last_remove"),
-        F.collect_list(F.when(F.col("op") == "add", F.struct("seq", "ts"))).alias("_adds"),
-    )
-    # A pair holds at most a few events, so the per-pair list stays small.
-    after = F.filter("_adds", lambda a: F.col("_last_remove").isNull() | (a["seq"] > F.col("_last_remove")))
-    first_add = F.array_min(after)["ts"]
-    return per.filter(F.col("_touched") & (F.col("_last") == "add")).select(
-        "customer_id", "product_id", first_add.alias("added_at")
+    ).filter(F.col("_touched") & (F.col("_last") == "add"))
+    after = _with_pair_stats(events, per).filter(
+        (F.col("op") == "add") & (F.col("_last_remove").isNull() | (F.col("seq") > F.col("_last_remove")))
     )
+    return after.groupBy(*PAIR).agg(F.min_by("ts", "seq").alias("added_at"))
 
 
 def cart_states(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     """Final state of every cart pair that is stored or touched by a request:
-    customer_id, product_id, quantity (NULL when no line remains), touched.
+    customer_id, product_id, quantity (NULL when no line remains), touched,
+    last_add_seq.
 
     The stored row counts as a first add. Remove, clear and a set below 1
     reset the line; sets before the first add after the last reset hit no row;
     the quantity is the last set plus later adds, or all adds without a set.
+    Each step is an aggregate per pair joined back to the events, so no pair's
+    history is ever gathered into one row.
     """
     stored = saved.filter(F.col("list") == "cart").select(
         F.lit(NEG_INF_SEQ).alias("seq"), F.lit("add").alias("op"), "customer_id", "product_id",
@@ -615,25 +626,40 @@ def cart_states(reqs: DataFrame, saved: DataFrame) -> DataFrame:
         F.max("seq").alias("_clear")
     )
     is_reset = (F.col("op") == "remove") | ((F.col("op") == "set") & F.coalesce(F.col("qty") < 1, F.lit(True)))
-    per = events.groupBy("customer_id", "product_id").agg(
-        F.max("_req").alias("touched"),
-        F.max(F.when(is_reset, F.col("seq"))).alias("_reset"),
-        F.collect_list(F.when(~is_reset, F.struct("seq", "op", "qty"))).alias("_ev"),
-    )
-    per = per.join(clears, per["customer_id"] == clears["_cc"], "left")
-    last_reset = F.greatest(F.col("_reset"), F.col("_clear"))
-    live = F.filter("_ev", lambda e: last_reset.isNull() | (e["seq"] > last_reset))
-    first_add = F.array_min(F.transform(F.filter(live, lambda e: e["op"] == "add"), lambda e: e["seq"]))
-    sets = F.filter(live, lambda e: (e["op"] == "set") & (e["seq"] > first_add))
-    last_set = F.array_max(sets)
-    adds_after = F.filter(
-        live, lambda e: (e["op"] == "add") & (last_set.isNull() | (e["seq"] > last_set["seq"]))
-    )
-    add_sum = F.aggregate(adds_after, F.lit(0).cast("bigint"), lambda acc, e: acc + e["qty"])
-    qty = F.when(first_add.isNotNull(), F.coalesce(last_set["qty"], F.lit(0)) + add_sum)
-    # The seq of a pair's last live add is unique to the pair: a key for new line ids.
-    last_add = F.array_max(F.transform(F.filter(live, lambda e: e["op"] == "add"), lambda e: e["seq"]))
-    return per.select("customer_id", "product_id", qty.alias("quantity"), "touched", last_add.alias("last_add_seq"))
+    # Pass 1: the last reset of each pair (its own, or a clear of its customer).
+    resets = events.groupBy(*PAIR).agg(
+        F.max("_req").alias("touched"), F.max(F.when(is_reset, F.col("seq"))).alias("_own_reset")
+    )
+    resets = resets.join(clears, resets["customer_id"] == clears["_cc"], "left").select(
+        *PAIR, "touched", F.greatest("_own_reset", "_clear").alias("_reset")
+    )
+    live = _with_pair_stats(events.filter(~is_reset), resets).filter(
+        F.col("_reset").isNull() | (F.col("seq") > F.col("_reset"))
+    )
+    # Pass 2: the first add after the reset; sets before it hit no row.
+    adds = F.col("op") == "add"
+    firsts = live.groupBy(*PAIR).agg(
+        F.min(F.when(adds, F.col("seq"))).alias("_first_add"),
+        F.max(F.when(adds, F.col("seq"))).alias("last_add_seq"),
+    )
+    staged = _with_pair_stats(live, firsts)
+    valid_set = (F.col("op") == "set") & (F.col("seq") > F.col("_first_add"))
+    # Pass 3: the last valid set; pass 4: adds after it.
+    sets = staged.groupBy(*PAIR).agg(
+        F.max(F.when(valid_set, F.col("seq"))).alias("_set_seq"),
+        F.max_by(F.when(valid_set, F.col("qty")), F.when(valid_set, F.col("seq"))).alias("_set_qty"),
+    )
+    tail = _with_pair_stats(staged, sets).filter(
+        adds & (F.col("_set_seq").isNull() | (F.col("seq") > F.col("_set_seq")))
+    )
+    add_sums = tail.groupBy(*PAIR).agg(F.sum("qty").alias("_adds"))
+    out = (
+        resets.join(firsts, PAIR, "left").join(sets, PAIR, "left").join(add_sums, PAIR, "left")
+    )
+    qty = F.when(
+        F.col("_first_add").isNotNull(), F.coalesce(F.col("_set_qty"), F.lit(0)) + F.coalesce(F.col("_adds"), F.lit(0))
+    )
+    return out.select(*PAIR, qty.alias("quantity"), "touched", "last_add_seq")
 
 
 def apply_cart_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
