@@ -446,7 +446,8 @@ def update_customers(reqs: DataFrame, shoppers: DataFrame) -> tuple[DataFrame, D
         known, F.col("email"), is_staff & F.col("email").isNotNull(),
         shoppers.select(F.col("email").alias("_hk"), F.col("id").alias("_hid")),
     )
-    accepted = claimed.filter(F.col("_claim_ok") | ~is_staff).withColumn("_staff", is_staff)
+    # The profile form keeps the email, and a NULL email claims nothing: both always apply.
+    accepted = claimed.filter(F.col("_claim_ok") | ~is_staff | F.col("email").isNull()).withColumn("_staff", is_staff)
 
     def blank(c: str) -> Column:
         return F.when(F.col("_staff"), F.col(c)).otherwise(F.nullif(F.col(c), F.lit("")))

@@ -235,3 +235,39 @@ def stock_after_changes(data_dir: str) -> dict[int, tuple]:
                 q = max(0, (q or 0) + r["adjustment"])
         out[i["id"]] = (q, t, mine[-1][2]["ts"])
     return out
+
+
+def handover_updates(data_dir: str, kind: str, table_name: str, key: str, fields: tuple, staff_form: bool):
+    """Final changed rows after updates that may claim a unique text key held
+    by another row at batch start or claimed earlier in the batch."""
+    rows = {r["id"]: dict(r) for r in table(data_dir, table_name)}
+    start = {}
+    for r in rows.values():
+        if r[key] is not None:
+            start.setdefault(r[key].lower(), set()).add(r["id"])
+    claimed: dict[str, int] = {}
+    changed = set()
+    for r in valid_requests(data_dir, kind):
+        rid = r.get("id")
+        if rid not in rows:
+            continue
+        form = r.get("form") if staff_form else "staff"
+        if form == "self":
+            row = rows[rid]
+            row["name"] = r.get("name")
+            row["phone"] = r.get("phone") or None
+            row["address"] = r.get("address") or None
+            changed.add(rid)
+            continue
+        value = r.get(key)
+        if value is None and not staff_form:
+            continue
+        if value is not None:
+            k = value.lower()
+            if start.get(k, set()) - {rid} or claimed.get(k, rid) != rid:
+                continue
+            claimed.setdefault(k, rid)
+        for f in fields:
+            rows[rid][f] = r.get(f)
+        changed.add(rid)
+    return {i: tuple(rows[i][f] for f in fields) for i in changed}

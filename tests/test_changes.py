@@ -79,3 +79,15 @@ def test_stock_after_changes_matches_serial_loop(spark, sf):
     got = {r.id: (r.quantity, r.low_stock_threshold, r.last_updated)
            for r in C.stock_after_changes(spark, _dir(sf)).collect()}
     assert got == serial.stock_after_changes(_dir(sf))
+
+
+@pytest.mark.parametrize("sf", DIRS)
+def test_unique_key_handovers_match_serial_loop(spark, sf):
+    fields = ("name", "email", "phone", "address")
+    got = {r.id: tuple(r[f] for f in fields) for r in C.update_customers(spark, _dir(sf)).collect()}
+    assert got == serial.handover_updates(_dir(sf), "customer_update", "shoppers", "email", fields, True)
+    fields = ("name", "sku", "description", "price", "category")
+    got = {r.id: tuple(r[f] for f in fields) for r in C.update_products(spark, _dir(sf)).collect()}
+    want = serial.handover_updates(_dir(sf), "product_update", "products", "sku", fields, False)
+    want = {i: v[:3] + (None if v[3] is None else round(v[3], 2),) + v[4:] for i, v in want.items()}
+    assert got == want
