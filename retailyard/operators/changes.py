@@ -23,6 +23,7 @@ from retailyard.operators.ranking import blocked_min_prefix, next_ids
 from retailyard.operators.integrity import delete_rows
 from retailyard.operators.views import conversations
 from retailyard.schema import ORDER_STATUSES, RETURN_STATUSES
+from retailyard.workspace import ensure_checkpoint_dir
 
 NEG_INF_SEQ = -(1 << 62)
 # New order lines get ids from (seq, position in the request); a request body
@@ -588,9 +589,10 @@ def apply_wishlist_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
         F.lit(NEG_INF_SEQ).alias("seq"), F.col("created_at").alias("ts"), F.lit("add").alias("op"),
         "customer_id", "product_id", F.lit(False).alias("_req"),
     )
+    ensure_checkpoint_dir(reqs.sparkSession)
     events = reqs.filter(F.col("op").isin("add", "remove")).select(
         "seq", "ts", "op", "customer_id", "product_id", F.lit(True).alias("_req")
-    ).unionByName(stored)
+    ).unionByName(stored).checkpoint(eager=True)
     per = events.groupBy(*PAIR).agg(
         F.max("_req").alias("_touched"),
         F.max_by("op", "seq").alias("_last"),
@@ -610,8 +612,8 @@ def cart_states(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     The stored row counts as a first add. Remove, clear and a set below 1
     reset the line; sets before the first add after the last reset hit no row;
     the quantity is the last set plus later adds, or all adds without a set.
-    Each step is an aggregate per pair joined back to the events, so no pair's
-    history is ever gathered into one row.
+    Each step is an aggregate per pair joined back to the events (three
+    passes), so no pair's history is ever gathered into one row.
     """
     stored = saved.filter(F.col("list") == "cart").select(
         F.lit(NEG_INF_SEQ).alias("seq"), F.lit("add").alias("op"), "customer_id", "product_id",
@@ -622,7 +624,10 @@ def cart_states(reqs: DataFrame, saved: DataFrame) -> DataFrame:
         F.when(F.col("op") == "add", F.coalesce(F.col("quantity"), F.lit(1))).otherwise(F.col("quantity")).alias("qty"),
         F.lit(True).alias("_req"),
     ).filter(~((F.col("op") == "add") & (F.col("qty") < 1)))
-    events = pair_ops.unionByName(stored)
+    # Every pass below reads the events; they are materialised once so the
+    # feed is parsed once and each pass plans over a short lineage.
+    ensure_checkpoint_dir(reqs.sparkSession)
+    events = pair_ops.unionByName(stored).checkpoint(eager=True)
     clears = reqs.filter(F.col("op") == "clear").groupBy(F.col("customer_id").alias("_cc")).agg(
         F.max("seq").alias("_clear")
     )
@@ -637,26 +642,27 @@ def cart_states(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     live = _with_pair_stats(events.filter(~is_reset), resets).filter(
         F.col("_reset").isNull() | (F.col("seq") > F.col("_reset"))
     )
-    # Pass 2: the first add after the reset; sets before it hit no row.
+    # Pass 2: the first add after the reset, and the last set. Sets before the
+    # first add hit no row, so a set counts only if the last one follows it.
     adds = F.col("op") == "add"
-    firsts = live.groupBy(*PAIR).agg(
+    is_set = F.col("op") == "set"
+    marks = live.groupBy(*PAIR).agg(
         F.min(F.when(adds, F.col("seq"))).alias("_first_add"),
         F.max(F.when(adds, F.col("seq"))).alias("last_add_seq"),
+        F.max(F.when(is_set, F.col("seq"))).alias("_last_set"),
+        F.max_by(F.when(is_set, F.col("qty")), F.when(is_set, F.col("seq"))).alias("_last_set_qty"),
     )
-    staged = _with_pair_stats(live, firsts)
-    valid_set = (F.col("op") == "set") & (F.col("seq") > F.col("_first_add"))
-    # Pass 3: the last valid set; pass 4: adds after it.
-    sets = staged.groupBy(*PAIR).agg(
-        F.max(F.when(valid_set, F.col("seq"))).alias("_set_seq"),
-        F.max_by(F.when(valid_set, F.col("qty")), F.when(valid_set, F.col("seq"))).alias("_set_qty"),
+    valid = F.col("_last_set") > F.col("_first_add")
+    marks = marks.select(
+        *PAIR, "_first_add", "last_add_seq",
+        F.when(valid, F.col("_last_set")).alias("_set_seq"), F.when(valid, F.col("_last_set_qty")).alias("_set_qty"),
     )
-    tail = _with_pair_stats(staged, sets).filter(
-        adds & (F.col("_set_seq").isNull() | (F.col("seq") > F.col("_set_seq")))
+    # Pass 3: the adds after the counted set (all adds without one).
+    tail = _with_pair_stats(live.filter(adds), marks.select(*PAIR, "_set_seq")).filter(
+        F.col("_set_seq").isNull() | (F.col("seq") > F.col("_set_seq"))
     )
     add_sums = tail.groupBy(*PAIR).agg(F.sum("qty").alias("_adds"))
-    out = (
-        resets.join(firsts, PAIR, "left").join(sets, PAIR, "left").join(add_sums, PAIR, "left")
-    )
+    out = resets.join(marks, PAIR, "left").join(add_sums, PAIR, "left")
     qty = F.when(
         F.col("_first_add").isNotNull(), F.coalesce(F.col("_set_qty"), F.lit(0)) + F.coalesce(F.col("_adds"), F.lit(0))
     )
@@ -676,7 +682,8 @@ def carts_after_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     Untouched lines keep their id; new lines get ids above all saved rows,
     keyed by the seq of their last add.
     """
-    states = cart_states(reqs, saved).filter(F.col("quantity").isNotNull())
+    # Read twice below (kept and new lines), so materialised once.
+    states = cart_states(reqs, saved).filter(F.col("quantity").isNotNull()).checkpoint(eager=True)
     stored = saved.filter(F.col("list") == "cart").select(
         F.col("id").alias("_sid"), F.col("customer_id").alias("_c"), F.col("product_id").alias("_p"),
         F.col("created_at").alias("_at"),

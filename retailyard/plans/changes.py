@@ -18,7 +18,7 @@ from retailyard.operators.ranking import next_ids
 from retailyard.operators.views import resolve_accounts as resolve
 from retailyard.sources.changes import requests
 from retailyard.sources.tables import Tables
-from retailyard.workspace import new_output_dir
+from retailyard.workspace import ensure_checkpoint_dir, new_output_dir
 
 
 class _Run:
@@ -38,7 +38,10 @@ class _Run:
 
 
 def _reqs(t: Tables, kind: str) -> DataFrame:
-    return requests(t.change_requests, kind)
+    """Valid typed requests of one kind, parsed once per job: jobs read them
+    several times, so they are checkpointed to the shared folder."""
+    ensure_checkpoint_dir(t.spark)
+    return requests(t.change_requests, kind).checkpoint(eager=True)
 
 
 def _rejects(result: DataFrame, ok_values=("ok",)) -> DataFrame:
