@@ -10,7 +10,7 @@ small, skew-join splitting otherwise).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailyard.functions.text import title_from
@@ -154,6 +154,29 @@ def task_view(tasks: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
+def open_tasks(tasks: DataFrame, staff: DataFrame, k: int = 6) -> DataFrame:
+    """The first k tasks that are not done (NULL status counts as not done), in
+    board order, with assignee and creator names; a global top-k, so each task
+    partition ships at most k rows."""
+    a = staff.select(F.col("id").alias("_aid"), F.col("name").alias("assignee_name"))
+    c = staff.select(F.col("id").alias("_cid"), F.col("name").alias("creator_name"))
+    order = [F.col("_prio").asc(), F.col("due_date").asc_nulls_first(), F.col("created_at").desc_nulls_last(),
+             F.col("id").desc()]
+    top = (
+        tasks.filter(F.coalesce(F.col("status"), F.lit("")) != "done")
+        .withColumn("_prio", priority_rank())
+        .orderBy(*order)
+        .limit(k)
+        .join(a, F.col("assigned_to") == a["_aid"], "left")
+        .join(c, F.col("created_by") == c["_cid"], "left")
+    )
+    # The window runs over at most k rows.
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+        "id", "title", "status", "priority", "due_date", "assignee_name", "creator_name",
+    )
+
+
 def _saved(saved: DataFrame, which: str) -> DataFrame:
     return saved.filter(F.col("list") == which)
 
