@@ -53,6 +53,13 @@ def _ms(ts) -> int:
     return int(pd.Timestamp(ts).value // 1_000_000)
 
 
+def _expiry(state, max_ts: int, expire_ms: int) -> int:
+    """When a reply's state expires: ``expire_ms`` after its newest line, but
+    never before the current watermark (lines just inside the late-data cutoff
+    can be older than it)."""
+    return max(max_ts + expire_ms, state.getCurrentWatermarkMs() + 1)
+
+
 # ---------------------------------------------------------------- live view
 
 def live_filter(token: str, inside: bool, buf: str) -> tuple[list[str], bool, str]:
@@ -111,7 +118,7 @@ def _visible_fn(expire_ms: int):
                 rows += [(request_id, next_seq, i, p) for i, p in enumerate(pieces)]
             next_seq += 1
         state.update((next_seq, json.dumps(pending), inside, buf, max_ts))
-        state.setTimeoutTimestamp(max_ts + expire_ms)
+        state.setTimeoutTimestamp(_expiry(state, max_ts, expire_ms))
         if rows:
             yield pd.DataFrame(rows, columns=["request_id", "seq", "piece_no", "text"])
 
@@ -161,7 +168,7 @@ def _completed_fn(expire_ms: int):
             yield finish(request_id, tokens)
         # A finished reply keeps only a marker, so late copies of its lines are ignored until expiry.
         state.update(("{}" if emitted else json.dumps(tokens), done_seq, emitted, max_ts))
-        state.setTimeoutTimestamp(max_ts + expire_ms)
+        state.setTimeoutTimestamp(_expiry(state, max_ts, expire_ms))
 
     return fn
 

@@ -74,3 +74,38 @@ def test_change_triage_stream_matches_batch(spark):
     d = sf_dir("0.01")
     cols = ["seq", "kind", "valid", "reason"]
     assert _rows(streams.change_triage(spark, d), cols) == _rows(streams.change_triage_batch(spark, d), cols)
+
+
+def test_live_view_independent_of_batches(spark):
+    folder = _split_log(sf_dir("0.01"), 5)
+    out = tempfile.mkdtemp(prefix="retailyard-live-")
+    RS.run_to_parquet(RS.visible_stream(RS.read_log_stream(spark, folder)), f"{out}/a", f"{out}/ca").awaitTermination()
+    RS.run_to_parquet(
+        RS.visible_stream(RS.read_log_stream(spark, folder, files_per_trigger=1)), f"{out}/b", f"{out}/cb"
+    ).awaitTermination()
+    cols = ["request_id", "seq", "piece_no", "text"]
+    a = _rows(spark.read.parquet(f"{out}/a"), cols)
+    assert a and a == _rows(spark.read.parquet(f"{out}/b"), cols)
+    assert not any("<think>" in r[3] and "</think>" in r[3] for r in a if r[3].startswith("<think>"))
+
+
+def test_change_triage_resumes_after_stop(spark):
+    import shutil
+
+    from retailyard.streaming.changes import triage_stream
+
+    table = pq.read_table(os.path.join(sf_dir("0.01"), "change_requests.parquet")).sort_by("ts")
+    feed = tempfile.mkdtemp(prefix="retailyard-feed-")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(feed, "part-0.parquet"))
+    out = tempfile.mkdtemp(prefix="retailyard-triage-")
+    triage_stream(spark, feed, out).awaitTermination()
+    # More of the feed lands while the job is stopped; the restart picks up only that.
+    staged = os.path.join(tempfile.mkdtemp(prefix="retailyard-stage-"), "part-1.parquet")
+    pq.write_table(table.slice(half), staged)
+    shutil.move(staged, os.path.join(feed, "part-1.parquet"))
+    triage_stream(spark, feed, out).awaitTermination()
+    got = spark.read.parquet(f"{out}/requests")
+    assert got.count() == got.select("seq").distinct().count()
+    cols = ["seq", "kind", "valid", "reason"]
+    assert _rows(got, cols) == _rows(streams.change_triage_batch(spark, sf_dir("0.01")), cols)
