@@ -39,7 +39,7 @@ def _exists(rows: DataFrame, key: str, ref: DataFrame, ref_col: str = "id", flag
     """Add a boolean ``flag``: whether ``rows[key]`` names a row of ``ref``.
 
     ``ref`` is reduced to its distinct keys first, so the join carries one
-    column and at most one row per key on the reference side.
+    column and at most one row per key on the lookup side.
     """
     keys = ref.select(F.col(ref_col).alias("_rk")).distinct().withColumn(flag, F.lit(True))
     return rows.join(keys, rows[key] == keys["_rk"], "left").drop("_rk").withColumn(
