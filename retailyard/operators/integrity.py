@@ -93,8 +93,10 @@ def check_references(tables: dict[str, DataFrame]) -> DataFrame:
     for child, col, parent in FOREIGN_KEYS:
         c = tables[child]
         parents = tables[parent].select(F.col("id").alias("_pid")).distinct()
-        values = c.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-        missing = values.join(parents, values["_v"] == parents["_pid"], "left_anti")
+        # One row per distinct key value before the anti-join; the condition on
+        # the count keeps Catalyst from pushing the join below the aggregate.
+        values = c.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        missing = values.join(parents, (values["_v"] == parents["_pid"]) & (values["_n"] > 0), "left_anti")
         rows = c.join(missing, c[col] == missing["_v"], "left_semi").select(
             F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
             F.col("id").alias("child_id"), F.col(col).alias("missing_value"),
