@@ -35,6 +35,10 @@ class Tables:
     """Lazy accessor: ``Tables(spark, dir).shop_orders`` scans on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        # Stored times carry no zone and mean UTC; dates and day boundaries
+        # are computed in the session time zone, so it is pinned to UTC.
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
