@@ -17,8 +17,17 @@ SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[Health
 
 
 @SETTINGS
-@given(rows=rows_strategy)
-def test_positions_match_row_number(spark, rows):
+@given(rows=rows_strategy, small=st.sampled_from(["0", str(8 << 20)]))
+def test_positions_match_row_number(spark, rows, small):
+    # "0" forces the distributed numbering even for these few rows.
+    spark.conf.set("retailyard.positions.singleTaskBytes", small)
+    try:
+        _check_positions(spark, rows)
+    finally:
+        spark.conf.unset("retailyard.positions.singleTaskBytes")
+
+
+def _check_positions(spark, rows):
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id long, g long, v long")
     order = [F.col("v").desc(), F.col("id").asc()]
     got = with_positions(df, order, ["g"]).select("id", "position").collect()
