@@ -99,3 +99,57 @@ def test_stock_floor(spark, deltas, q0):
                 q = max(0, q + d)
         want[p] = q
     assert got == want
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    stock=st.dictionaries(st.sampled_from([1, 2, 3]), st.integers(-1, 6), max_size=3),
+    carts=st.dictionaries(
+        st.tuples(st.sampled_from([1, 2, 3, 4, 5]), st.sampled_from([1, 2, 3, 4])),
+        st.one_of(st.none(), st.integers(0, 4)), max_size=10,
+    ),
+    requests=st.lists(st.sampled_from([1, 2, 3, 4, 5, 6]), max_size=10),
+)
+def test_checkout_rounds_match_serial_loop(spark, stock, carts, requests):
+    import decimal
+
+    from retailyard.operators.checkout import checkout_run
+
+    # Made-up catalog: product 4 is not in it; stock may be missing, zero or negative.
+    products = spark.createDataFrame(
+        [(p, f"p{p}", f"S{p}", None, decimal.Decimal(f"{p}.50"), None, T0) for p in (1, 2, 3)],
+        TABLES["products"].schema,
+    )
+    inventory = spark.createDataFrame(
+        [(10 + p, p, q, 5, T0) for p, q in stock.items()], TABLES["inventory"].schema
+    )
+    saved = spark.createDataFrame(
+        [(i + 1, "cart", c, p, q, T0) for i, ((c, p), q) in enumerate(sorted(carts.items()))],
+        TABLES["saved_products"].schema,
+    )
+    reqs = spark.createDataFrame(
+        [(i + 1, T0, c, None, None) for i, c in enumerate(requests)],
+        "seq long, ts timestamp, customer_id long, address string, notes string",
+    )
+    run = checkout_run(reqs, saved, products, inventory)
+    got = {r.seq: (r.outcome, r.total, r.units) for r in run.results.collect()}
+    run.release()
+
+    left = dict(stock)
+    lines = {}
+    for (c, p), q in sorted(carts.items()):
+        lines.setdefault(c, []).append((p, q or 0))
+    want = {}
+    for i, c in enumerate(requests):
+        mine = lines.get(c, [])
+        if not mine:
+            want[i + 1] = ("empty", None, None)
+        elif any(p == 4 or q > left.get(p, 0) for p, q in mine):
+            want[i + 1] = ("insufficient_stock", None, None)
+        else:
+            for p, q in mine:
+                left[p] = left.get(p, 0) - q
+            total = sum((q * decimal.Decimal(f"{p}.50") for p, q in mine), decimal.Decimal(0))
+            want[i + 1] = ("ok", total, sum(q for _, q in mine))
+            lines[c] = []
+    assert got == want
