@@ -89,7 +89,8 @@ class ItemIndex:
             if not len(at):
                 continue
             shingles = _shingles(ids, size)[at]
-            for start, s in zip(at[(hit := np.isin(shingles, known))].tolist(), shingles[hit].tolist(), strict=True):
+            hit = known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
+            for start, s in zip(at[hit].tolist(), shingles[hit].tolist(), strict=True):
                 windows.update((size, max(0, start - offset), n) for n, offset in set(self.places[size, s]))
         found: dict[int, tuple[int, float]] = {}
         for size, start, n in sorted(windows):
