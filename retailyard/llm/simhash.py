@@ -70,25 +70,41 @@ def _odd(bits: Column) -> Column:
     return F.bit_count(bits) % 2 == 1
 
 
-def _with_near_half(distinct: DataFrame) -> DataFrame:
-    """The fingerprints for which another one differs in at most one bit of a 32-bit half.
+def _partnered(distinct: DataFrame, parts: list[int], differing: int) -> DataFrame:
+    """The fingerprints that differ from another one in at most ``differing`` (1 or 2) bits of some part.
 
-    Of two halves with three differing bits together, one has at most one. So what is
-    left out has no partner, and only the rest needs the large balls.
+    ``parts`` are masks of the compared bits. For two bits, both fingerprints emit the
+    part with each single bit flipped and unflipped; for one bit, it is enough that
+    odd parts emit themselves and even ones their flips.
     """
-    low = F.lit((1 << 32) - 1)
-    halves = F.array(
-        F.struct(F.lit(0).alias("side"), F.col("fingerprint").bitwiseAND(low).alias("half")),
-        F.struct(F.lit(1).alias("side"), F.shiftrightunsigned("fingerprint", 32).alias("half")),
-    )
-    flips = F.when(_odd(F.col("h.half")), F.array(F.lit(0).cast("long"))).otherwise(F.lit([1 << i for i in range(32)]))
+    def emitted(part: int) -> Column:
+        kept = F.col("fingerprint").bitwiseAND(F.lit(_signed(part)))
+        flips = [_signed(1 << i) for i in range(64) if part >> i & 1]
+        flip = F.lit([0, *flips]) if differing == 2 else F.when(_odd(kept), F.lit([0])).otherwise(F.lit(flips))
+        return F.struct(F.lit(_signed(part)).alias("part"), kept.alias("kept"), flip.cast("array<bigint>").alias("flips"))
+
     keys = (
-        distinct.select("fingerprint", F.explode(halves).alias("h"))
-        .select("fingerprint", "h.side", "h.half", F.explode(flips).alias("flip"))
-        .select("fingerprint", "side", F.col("half").bitwiseXOR(F.col("flip")).alias("half"))
+        distinct.select("fingerprint", F.explode(F.array(*map(emitted, parts))).alias("e"))
+        .select("fingerprint", "e.part", "e.kept", F.explode("e.flips").alias("flip"))
+        .select("fingerprint", "part", F.col("kept").bitwiseXOR(F.col("flip")).alias("variant"))
     )
-    shared = keys.groupBy("side", "half").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
-    return keys.join(shared.where("a != b"), ["side", "half"], "left_semi").select("fingerprint").distinct()
+    shared = keys.groupBy("part", "variant").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
+    found = keys.join(shared.where("a != b"), ["part", "variant"], "left_semi").select("fingerprint").distinct()
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return found.repartition(tasks, "fingerprint").checkpoint()
+
+
+def _with_partner(distinct: DataFrame) -> DataFrame:
+    """A small superset of the fingerprints that have another one within three bits.
+
+    Of two halves, one has at most one of the three bits; of four quarters, leaving
+    out the right one leaves at most two. So what these tests leave out has no
+    partner, and only the rest needs the large balls. The first test is cheap, the
+    second stays selective for billions of fingerprints.
+    """
+    half, quarter, full = (1 << 32) - 1, (1 << 16) - 1, (1 << 64) - 1
+    near = _partnered(distinct, [half, half << 32], 1)
+    return _partnered(near, [full ^ (quarter << at) for at in range(0, 64, 16)], 2)
 
 
 def near_links(distinct: DataFrame) -> DataFrame:
@@ -99,8 +115,7 @@ def near_links(distinct: DataFrame) -> DataFrame:
     """
     masks = F.when(_odd(F.col("fingerprint")), F.lit(NONE_OR_TWO_BITS)).otherwise(F.lit(ONE_BIT))
     balls = (
-        _with_near_half(distinct)
-        .checkpoint()
+        _with_partner(distinct)
         .select("fingerprint", F.explode(masks).alias("mask"))
         .select(
             F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"),
