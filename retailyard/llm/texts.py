@@ -30,7 +30,8 @@ def on_text(make: Callable[[], Callable[[str], tuple]], schema: str, text: str =
             rows = [one(t if isinstance(t, str) else "") for t in texts]
             yield pd.DataFrame({name: [row[i] for row in rows] for i, name in enumerate(names)})
 
-    return scan(F.col(text))
+    # Deterministic functions are computed again for each filter and projection that uses them.
+    return scan.asNondeterministic()(F.col(text))
 
 
 def id_sample(ids: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
