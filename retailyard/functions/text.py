@@ -145,3 +145,14 @@ def age_text(ts: Column, as_of: Column) -> Column:
         .when(micros < 86_400_000_000, ago(3_600_000_000, "h ago"))
         .otherwise(ago(86_400_000_000, "d ago"))
     )
+
+
+def whole_json(text: Column) -> Column:
+    """The text as a VARIANT if all of it is one JSON value, else NULL.
+
+    The parser ignores what follows a complete value. Put inside a list and inside an
+    object, such an ending breaks at least one of the two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(keyed.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailyard.functions.text import title_from
-from retailyard.operators.ranking import blocked_min_prefix, next_ids
+from retailyard.operators.ranking import assign_ids, blocked_min_prefix, next_ids
 from retailyard.operators.integrity import delete_rows
 from retailyard.operators.views import conversations
 from retailyard.schema import ORDER_STATUSES, RETURN_STATUSES
@@ -57,10 +57,10 @@ def create_orders(reqs: DataFrame, shoppers: DataFrame, products: DataFrame) ->
     """seq, outcome, total, line_count, plus the request fields needed to write
     the order (customer_id, shipping_address, notes, items, ts)."""
     checked = _exists(reqs, "customer_id", shoppers, flag="_cust")
-    lines = reqs.select("seq", F.explode_outer("items").alias("it")).select(
+    lines = reqs.select("seq", F.explode("items").alias("it")).select(
         "seq", F.col("it.product_id").alias("product_id"), F.col("it.quantity").alias("quantity"),
         F.col("it.price").alias("price"),
-    ).filter(F.col("product_id").isNotNull() | F.col("quantity").isNotNull() | F.col("price").isNotNull())
+    )
     lines = _exists(lines, "product_id", products, flag="_prod")
     bad = lines.filter(
         ~F.col("_prod") | F.col("quantity").isNull() | (F.col("quantity") < 1) | F.col("price").isNull()
@@ -571,6 +571,46 @@ def apply_staff_changes(reqs: DataFrame, staff: DataFrame, tasks: DataFrame, mes
     return add_out.unionByName(del_out).unionByName(other)
 
 
+def staff_after_changes(
+    reqs: DataFrame, staff: DataFrame, tasks: DataFrame, messages: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The staff, task and message tables after all staff requests in seq order.
+
+    A stored member goes with the first request that deletes them, unless they created
+    a task; their tasks become unassigned and their conversations disappear. An email
+    is free once every stored member who has it, in any case, is gone; the first add
+    after that takes it for good, as new members can't be deleted.
+    """
+    creators = tasks.select(F.col("created_by").alias("id"))
+    gone = (
+        reqs.filter("op = 'delete'").join(staff.select("id"), "id", "left_semi").join(creators, "id", "left_anti")
+        .groupBy("id").agg(F.min("seq").alias("gone_at"))
+    )
+    # An email that a remaining member holds is never free.
+    freed = staff.join(gone, "id", "left").groupBy(F.lower("email").alias("key")).agg(
+        F.max(F.coalesce("gone_at", F.lit((1 << 63) - 1))).alias("free_from")
+    )
+    joined = (
+        reqs.filter("op = 'add' and name is not null and email is not null").withColumn("key", F.lower("email"))
+        .join(freed, "key", "left").filter(F.col("seq") > F.coalesce("free_from", F.lit(-1)))
+        .groupBy("key").agg(F.min_by(F.struct("seq", "name", "email", "role", "ts"), "seq").alias("r")).select("r.*")
+    )
+    added = assign_ids(joined, [F.col("seq")], staff).select(
+        "id", "name", "email", F.coalesce(F.nullif("role", F.lit("")), F.lit("support")).alias("role"),
+        F.col("ts").alias("created_at"),
+    )
+    new_staff = staff.join(gone, "id", "left_anti").select(*added.columns).unionByName(added)
+    left = gone.select(F.col("id").alias("gone_id"))
+    new_tasks = tasks.join(left, F.col("assigned_to") == F.col("gone_id"), "left").withColumn(
+        "assigned_to", F.when(F.col("gone_id").isNull(), F.col("assigned_to"))
+    ).select(*tasks.columns)
+    theirs = (
+        messages.filter("channel = 'staff'").join(left, F.col("user_id") == F.col("gone_id"), "left_semi")
+        .select("conversation_id").distinct()
+    )
+    return new_staff, new_tasks, messages.join(theirs, "conversation_id", "left_anti").select(*messages.columns)
+
+
 # ---------------------------------------------------------------- saved lists
 
 PAIR = ["customer_id", "product_id"]

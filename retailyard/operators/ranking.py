@@ -22,21 +22,6 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-SMALL_SETTING = "retailyard.positions.singleTaskBytes"
-
-
-def _small_bytes(df: DataFrame) -> int:
-    """Inputs estimated at most this size are numbered in one window pass (default 8 MB)."""
-    return int(df.sparkSession.conf.get(SMALL_SETTING, str(8 << 20)))
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``. Without column statistics it is
-    derived from file sizes and never shrinks below the input through filters,
-    joins multiply it, so it bounds the data from above."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` by ``keys`` over the session's shuffle partitions when it
     arrives in fewer partitions than that, so heavy per-row work (parsing,
@@ -61,11 +46,6 @@ def with_positions(
     the rows come from one materialisation.
     """
     group = list(group)
-    if _estimated_bytes(df) <= _small_bytes(df):
-        # Small input, by the optimizer's conservative size estimate: one window
-        # pass is cheaper than sampling, numbering and checkpointing.
-        w = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     tagged = (

@@ -59,6 +59,16 @@ def filter_products(products: DataFrame, q: str | None = None, category: str | N
     return out.select("id", "name", "sku", "category", "price")
 
 
+def filter_inventory(inventory: DataFrame, products: DataFrame, q: str | None = None, low_only: bool = False) -> DataFrame:
+    """Stock rows with their product, by name or SKU, optionally only those at or below their threshold."""
+    p = products.select(F.col("id").alias("product_id"), "name", "sku", "category")
+    rows = inventory.join(p, "product_id").filter(search_any([F.col("name"), F.col("sku")], q))
+    rows = rows.withColumn("is_low", F.col("quantity") <= F.col("low_stock_threshold"))
+    return (rows.filter("is_low") if low_only else rows).select(
+        "id", "product_id", "name", "sku", "category", "quantity", "low_stock_threshold", "is_low"
+    )
+
+
 def low_stock(inventory: DataFrame, products: DataFrame) -> DataFrame:
     low = inventory.filter(F.col("quantity") <= F.col("low_stock_threshold"))
     p = products.select(F.col("id").alias("_pid"), "name", "sku", "category")

@@ -256,6 +256,18 @@ def resolve_accounts(identifiers: DataFrame, staff: DataFrame, shoppers: DataFra
     )
 
 
+def customer_returns(returns: DataFrame, orders: DataFrame, customer_ids: list[int] | None = None) -> DataFrame:
+    """Each customer's own returns with the order number, newest first."""
+    if customer_ids is not None:
+        returns = returns.filter(F.col("customer_id").isin(customer_ids))
+    joined = returns.join(orders.select(F.col("id").alias("order_id"), "order_number"), "order_id")
+    ranked = with_positions(joined, [F.col("created_at").desc_nulls_last(), F.col("id").desc()], group=["customer_id"])
+    return ranked.select(
+        "customer_id", F.col("position").cast("int").alias("position"), "id", "order_id", "order_number", "reason",
+        "status", "refund_amount", "notes", "created_at",
+    )
+
+
 def customer_orders(orders: DataFrame, k: int | None = None) -> DataFrame:
     order = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
     if k is not None:

@@ -195,7 +195,7 @@ def chat_requests(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_O
 
 
 def _chat_requests(t: Tables, chats: DataFrame, as_of, max_rows: int) -> DataFrame:
-    history = A.conversation_history(t.assistant_messages)
+    history = A.owned_history(t.assistant_messages)
     staff = chats.filter(F.col("channel") == "staff")
     grounding = A.ground_messages(
         staff.select(F.col("request_id").alias("id"), F.col("message").alias("content")),
@@ -302,7 +302,7 @@ def shopper_advice_job(
     budgets = A.extract_budget(accepted)
     cands = run.result(A.budget_candidates(budgets, t.products, t.inventory, max_rows), "candidates")
     catalog = A.catalog_context(budgets, cands)
-    history = A.conversation_history(t.assistant_messages)
+    history = A.owned_history(t.assistant_messages)
     reqs = A.chat_requests(accepted, history, catalog, A.SHOPPER_INSTRUCTIONS)
     raw = run.result(generate(reqs, factory), "raw_replies")
     replies = raw.withColumn("cleaned", clean_reply(F.col("reply"), "blocks"))

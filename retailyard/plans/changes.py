@@ -217,6 +217,17 @@ def apply_task_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.result(changed)
 
 
+def staff_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff table after all staff requests; the changed tasks and messages are written beside it."""
+    t, run = Tables(spark, data_dir), _Run(spark, "staff_after_changes")
+    staff, tasks, messages = C.staff_after_changes(
+        _reqs(t, "staff_change"), t.staff, t.staff_tasks, t.assistant_messages
+    )
+    run.write(tasks, "staff_tasks")
+    run.write(messages, "assistant_messages")
+    return run.result(staff, "staff")
+
+
 def apply_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff adds and deletes; a task creator cannot be deleted."""
     t, run = Tables(spark, data_dir), _Run(spark, "apply_staff_changes")

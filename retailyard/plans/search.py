@@ -35,6 +35,19 @@ def filter_products(spark: SparkSession, data_dir: str, q: str | None = None, ca
 FILTER_PRODUCTS_SQL = "SELECT id, name, sku, category, price FROM products"
 
 
+def filter_inventory(spark: SparkSession, data_dir: str, q: str | None = None, low_only: bool = False) -> DataFrame:
+    """Staff search over stock rows by product name or SKU."""
+    t = Tables(spark, data_dir)
+    return S.filter_inventory(t.inventory, t.products, q, low_only)
+
+
+FILTER_INVENTORY_SQL = """
+SELECT i.id, i.product_id, p.name, p.sku, p.category, i.quantity, i.low_stock_threshold,
+       i.quantity <= i.low_stock_threshold AS is_low
+FROM inventory i JOIN products p ON p.id = i.product_id
+"""
+
+
 def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock rows at or below threshold, lowest quantity first."""
     t = Tables(spark, data_dir)

@@ -10,9 +10,13 @@ Redelivered copies (same ``seq``) are dropped before anything else; the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailyard.functions.text import whole_json
+
 # JSON type classes of documented fields.
 INT, NUM, STR, ARR = "int", "num", "str", "array"
 
@@ -190,7 +194,7 @@ def triage(feed: DataFrame, kinds=None, dedupe: bool = True) -> DataFrame:
     of kinds.
     """
     kinds = tuple(kinds) if kinds else KINDS
-    v = F.try_parse_json(F.col("body"))
+    v = whole_json(F.col("body"))
     rows = (distinct_feed(feed) if dedupe else feed).withColumn("_v", v)
     is_object = F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False))
     if len(kinds) == 1:
@@ -241,11 +245,33 @@ def parse_kind(checked: DataFrame, kind: str) -> DataFrame:
     return checked.select(F.col("seq"), F.col("ts"), *parse_kind_columns(kind))
 
 
+#: What the stored columns hold: whole numbers of 32 bits, money below 100 million, real dates.
+_COUNTS = ("quantity", "initial_stock", "low_stock_threshold", "adjustment")
+_MONEY = ("price", "refund_amount")
+
+
+def fits_tables(kind: str) -> Column:
+    """Whether a typed request's values fit the columns they are stored in; NULLs do."""
+    fields = dict(KIND_FIELDS[kind])
+    checks = [F.abs(name) < 1 << 31 for name in _COUNTS if name in fields]
+    checks += [F.abs(name) < 10**8 for name in _MONEY if name in fields]
+    if "due_date" in fields:
+        checks.append(F.col("due_date").isNull() | F.try_to_date("due_date", "yyyy-MM-dd").isNotNull())
+    if "items" in fields:
+        checks.append(F.forall("items", lambda i: F.coalesce(
+            (F.abs(i["quantity"]) < 1 << 31) & (F.abs(i["quantity"] * i["price"]) < 10**8), F.lit(True)
+        )))
+    return reduce(Column.__and__, [F.coalesce(c, F.lit(True)) for c in checks], F.lit(True))
+
+
 def requests(feed: DataFrame, kind: str) -> DataFrame:
     """Valid requests of one kind as typed columns: seq, ts, then the kind's fields.
 
+    A request with a value that no stored column can hold (``fits_tables``) is left
+    out, so that it can't stop the others.
+
     The kind filter is applied to the raw feed, so it reaches the Parquet scan
     and only that kind's rows are parsed.
     """
     checked = triage(feed.filter(F.col("kind") == kind), kinds=[kind])
-    return parse_kind(checked.filter("valid"), kind)
+    return parse_kind(checked.filter("valid"), kind).filter(fits_tables(kind))

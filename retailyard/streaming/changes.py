@@ -2,11 +2,10 @@
 typed valid requests per kind plus a quarantine of rejects, in one table
 partitioned by kind.
 
-Copies are dropped with ``dropDuplicatesWithinWatermark`` on seq, so the
-dedupe state holds only the seqs of the watermark window, not every seq ever
-seen. Each micro-batch is written with ``foreachBatch`` into folders keyed by
-the batch id and overwritten on replay, so a restart after a failure repeats
-no rows and loses none.
+A seq that an earlier micro-batch stored is dropped, however long ago that was, so
+neither late requests nor late copies make a difference. Each micro-batch is written
+with ``foreachBatch`` into folders keyed by the batch id and overwritten on replay, so
+a restart after a failure repeats no rows and loses none.
 """
 
 from __future__ import annotations
@@ -31,21 +30,25 @@ def quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 def triage_stream(
     spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None,
-    watermark: str = "7 days", available_now: bool = True,
+    available_now: bool = True,
 ):
+    """Start the triage of the feed into ``out``; started again, it resumes there."""
     reader = spark.readStream.schema(FEEDS["change_requests"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    feed = reader.parquet(source).withWatermark("ts", watermark).dropDuplicatesWithinWatermark(["seq"])
+    # An empty first part, so that the first micro-batch finds the folder too.
+    spark.createDataFrame([], "seq long").write.mode("ignore").parquet(f"{out}/seen/batch=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # One write per micro-batch: every row keeps its verdict; rejects keep
         # the raw body; valid rows carry their typed fields in the struct
         # column named after their kind. Replays overwrite the same folder.
-        # Batches that only move the watermark carry no rows and write nothing.
         if batch.isEmpty():
             return
-        checked = triage(batch, dedupe=False)
+        earlier = batch.sparkSession.read.parquet(f"{out}/seen").where(F.col("batch") < batch_id).select("seq")
+        new = batch.join(earlier, "seq", "left_anti")
+        new.select("seq").distinct().write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
+        checked = triage(new)
         valid = F.col("valid")
         typed = [
             F.when(valid & (F.col("kind") == kind), F.struct(*parse_kind_columns(kind))).alias(kind)
@@ -55,7 +58,7 @@ def triage_stream(
             "seq", "kind", "ts", "valid", "reason", F.when(~valid, F.col("body")).alias("body"), *typed
         ).write.mode("overwrite").partitionBy("kind").parquet(f"{out}/requests/batch={batch_id}")
 
-    writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint")
+    writer = reader.parquet(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -1,25 +1,19 @@
 """Structured Streaming over the model reply log.
 
-Lines of many replies arrive interleaved, sometimes twice, sometimes out of
-seq order. Both streams key their state by ``request_id``
-(``applyInPandasWithState``) and put each reply's lines back in seq order
-before acting, so output does not depend on arrival order or micro-batch
-boundaries; checkpoints make a restart resume without losing or repeating
-output. State of replies that stop arriving expires on an event-time timeout.
-
-* ``visible_stream``: the live view. Tokens are passed on in seq order while
-  text inside a think block is held back across tokens: an opening tag is
-  recognised only inside one token (case-sensitive), a closing tag also
-  across tokens, blank text next to a tag is dropped, and text after a close
-  is not rescanned.
-* ``completed_stream``: one stored turn per finished reply, emitted once every
-  line up to the done line has arrived (or, at expiry, with what arrived);
-  think blocks are removed downstream with the batch cleaner's expression.
+Lines of many replies arrive interleaved, sometimes twice, out of order or long
+after others. No line is dropped for being late: neither result depends on the order
+of arrival, on how the log is split into micro-batches, or on a restart.
+
+* ``store_turns``: one stored turn per finished reply. Each micro-batch appends its
+  parsed lines to a table and assembles the replies it touched anew from there.
+* ``visible_stream``: the live view. Tokens are passed on in seq order, without the
+  text of think blocks, as soon as it is clear that they aren't part of a tag.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +22,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from retailyard.functions.text import strip_think_blocks
 from retailyard.schema import FEEDS
-from retailyard.sources.replies import parsed_columns
+from retailyard.sources.replies import assembled, parsed_columns, reply_tokens
 
-OPEN, CLOSE = "<think>", "</think>"
+THINK_TAGS = {False: "<think>", True: "</think>"}
+DAY_MS = 86_400_000
 
 
 def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -40,150 +35,114 @@ def read_log_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _parsed(log: DataFrame, watermark: str) -> DataFrame:
-    # The stateful operator shuffles by request_id anyway; doing it before the
-    # JSON parse lets every task parse its share of the lines.
-    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return log.withWatermark("ts", watermark).repartition(parts, "request_id").select(
-        "request_id", F.col("seq").cast("long").alias("seq"), "ts", *parsed_columns(F.col("line"))
-    )
-
-
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
-def _expiry(state, max_ts: int, expire_ms: int) -> int:
-    """When a reply's state expires: ``expire_ms`` after its newest line, but
-    never before the current watermark (lines just inside the late-data cutoff
-    can be older than it)."""
-    return max(max_ts + expire_ms, state.getCurrentWatermarkMs() + 1)
-
-
 # ---------------------------------------------------------------- live view
 
-def live_filter(token: str, inside: bool, buf: str) -> tuple[list[str], bool, str]:
-    """One step of the live think-block filter: (pieces to send, inside, held text)."""
-    out: list[str] = []
-    if inside:
-        buf += token
-        if CLOSE in buf:
-            after = CLOSE.join(buf.split(CLOSE)[1:])
-            inside, buf = False, ""
-            if after.strip():
-                out.append(after)
-        return out, inside, buf
-    if OPEN in token:
-        before = token.split(OPEN)[0]
-        buf = OPEN.join(token.split(OPEN)[1:])
-        inside = True
-        if before.strip():
-            out.append(before)
-        if CLOSE in buf:
-            after = CLOSE.join(buf.split(CLOSE)[1:])
-            inside, buf = False, ""
-            if after.strip():
-                out.append(after)
-        return out, inside, buf
-    out.append(token)
-    return out, inside, buf
-
-
-VISIBLE_SCHEMA = "request_id long, seq long, piece_no int, text string"
-_VISIBLE_STATE = "next_seq long, pending string, inside boolean, buf string, max_ts_ms long"
-
-
-def _visible_fn(expire_ms: int):
-    def fn(key, pdfs, state):
-        (request_id,) = key
+def visible_text(text: str, inside: bool, last: bool = False) -> tuple[str, str, bool]:
+    """What to show of ``text``, what to hold until more arrives, and whether a think block is open.
+
+    Held back is an ending that may turn out to be the start of a tag; ``last`` says
+    that nothing follows. Tags match in any case.
+    """
+    shown = []
+    while found := re.search(THINK_TAGS[inside], text, re.IGNORECASE):
+        shown.append("" if inside else text[: found.start()])
+        text, inside = text[found.end() :], not inside
+    tag = THINK_TAGS[inside]
+    starts = [n for n in range(1, len(tag)) if text[-n:].lower() == tag[:n]]
+    held = text[-max(starts) :] if starts and not last else ""
+    shown.append("" if inside else text[: len(text) - len(held)])
+    return "".join(shown), held, inside
+
+
+def _show(idle_ms: int):
+    def step(key, batches, state):
         if state.hasTimedOut:
             state.remove()
             return
-        if state.exists:
-            next_seq, pending_json, inside, buf, max_ts = state.get
-            pending = {int(k): v for k, v in json.loads(pending_json).items()}
-        else:
-            next_seq, pending, inside, buf, max_ts = 0, {}, False, "", 0
-        for pdf in pdfs:
-            for seq, token, ts in zip(pdf["seq"], pdf["token"], pdf["ts"]):
-                seq = int(seq)
-                if seq >= next_seq and seq not in pending:
-                    pending[seq] = None if token is None or (isinstance(token, float) and pd.isna(token)) else token
-                max_ts = max(max_ts, _ms(ts))
+        upcoming, waiting, held, inside = state.get if state.exists else (0, "{}", "", False)
+        waiting = json.loads(waiting)
+        for batch in batches:
+            for seq, token, done in zip(batch["seq"], batch["token"], batch["done"], strict=True):
+                if seq >= upcoming:
+                    waiting.setdefault(str(seq), [token if isinstance(token, str) else "", bool(done)])
         rows = []
-        while next_seq in pending:
-            token = pending.pop(next_seq)
-            if token is not None:
-                pieces, inside, buf = live_filter(token, inside, buf)
-                rows += [(request_id, next_seq, i, p) for i, p in enumerate(pieces)]
-            next_seq += 1
-        state.update((next_seq, json.dumps(pending), inside, buf, max_ts))
-        state.setTimeoutTimestamp(_expiry(state, max_ts, expire_ms))
-        if rows:
-            yield pd.DataFrame(rows, columns=["request_id", "seq", "piece_no", "text"])
-
-    return fn
-
-
-def visible_stream(log: DataFrame, watermark: str = "1 hour", expire_ms: int = 3_600_000) -> DataFrame:
-    """Streaming DataFrame of visible text pieces: request_id, seq, piece_no, text."""
-    return _parsed(log, watermark).groupBy("request_id").applyInPandasWithState(
-        _visible_fn(expire_ms), VISIBLE_SCHEMA, _VISIBLE_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+        while str(upcoming) in waiting:
+            token, done = waiting.pop(str(upcoming))
+            text, held, inside = visible_text(held + token, inside, last=done)
+            if text:
+                rows.append((key[0], upcoming, text))
+            upcoming += 1
+        state.update((upcoming, json.dumps(waiting), held, inside))
+        state.setTimeoutDuration(idle_ms)
+        yield pd.DataFrame(rows, columns=["request_id", "seq", "text"])
 
+    return step
 
-# ---------------------------------------------------------------- stored turns
 
-COMPLETED_SCHEMA = "request_id long, raw string, token_count int"
-_COMPLETED_STATE = "tokens string, done_seq long, emitted boolean, max_ts_ms long"
+def visible_stream(log: DataFrame, idle_ms: int = 30 * DAY_MS) -> DataFrame:
+    """Streaming DataFrame of visible text: request_id, seq of the line that completed it, text.
 
-
-def _completed_fn(expire_ms: int):
-    def finish(request_id, tokens):
-        ordered = [tokens[s] for s in sorted(tokens) if tokens[s] is not None]
-        return pd.DataFrame([(request_id, "".join(ordered), len(ordered))], columns=["request_id", "raw", "token_count"])
-
-    def fn(key, pdfs, state):
-        (request_id,) = key
-        if state.exists:
-            tokens_json, done_seq, emitted, max_ts = state.get
-            tokens = {int(k): v for k, v in json.loads(tokens_json).items()}
-        else:
-            tokens, done_seq, emitted, max_ts = {}, -1, False, 0
-        if state.hasTimedOut:
-            state.remove()
-            if not emitted and done_seq >= 0:
-                yield finish(request_id, tokens)
-            return
-        for pdf in pdfs:
-            for seq, token, done, ts in zip(pdf["seq"], pdf["token"], pdf["done"], pdf["ts"]):
-                seq = int(seq)
-                if seq not in tokens:
-                    tokens[seq] = None if token is None or (isinstance(token, float) and pd.isna(token)) else token
-                if bool(done) and (done_seq < 0 or seq < done_seq):
-                    done_seq = seq
-                max_ts = max(max_ts, _ms(ts))
-        if not emitted and done_seq >= 0 and all(s in tokens for s in range(done_seq + 1)):
-            emitted = True
-            yield finish(request_id, tokens)
-        # A finished reply keeps only a marker, so late copies of its lines are ignored until expiry.
-        state.update(("{}" if emitted else json.dumps(tokens), done_seq, emitted, max_ts))
-        state.setTimeoutTimestamp(_expiry(state, max_ts, expire_ms))
-
-    return fn
-
-
-def completed_stream(log: DataFrame, watermark: str = "1 hour", expire_ms: int = 3_600_000) -> DataFrame:
-    """Streaming DataFrame of stored assistant turns: request_id, content, token_count."""
-    raw = _parsed(log, watermark).groupBy("request_id").applyInPandasWithState(
-        _completed_fn(expire_ms), COMPLETED_SCHEMA, _COMPLETED_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    The state of a reply (its place and the lines that came too early) goes when no
+    line of it has arrived for ``idle_ms`` of processing time.
+    """
+    # The stateful operator shuffles by request_id anyway; doing it before the
+    # JSON parse lets every task parse its share of the lines.
+    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = log.repartition(parts, "request_id").select(
+        "request_id", F.col("seq").cast("long").alias("seq"), *parsed_columns(F.col("line"))
+    )
+    return lines.groupBy("request_id").applyInPandasWithState(
+        _show(idle_ms), "request_id long, seq long, text string",
+        "upcoming long, waiting string, held string, inside boolean", "append", GroupStateTimeout.ProcessingTimeTimeout,
     )
-    return raw.select("request_id", strip_think_blocks(F.col("raw")).alias("content"), "token_count")
 
 
 def run_to_parquet(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Start a stream into a Parquet sink with a checkpoint; with ``available_now``
     process what is there and stop."""
+    spark, setting = stream.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled"
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(sink)
+    before = spark.conf.get(setting)
+    # State with a processing-time timeout asks for another micro-batch forever, so the
+    # stream would never count as caught up. The query keeps the value it starts with.
+    spark.conf.set(setting, "false")
+    try:
+        return (writer.trigger(availableNow=True) if available_now else writer).start(sink)
+    finally:
+        spark.conf.set(setting, before)
+
+
+# ---------------------------------------------------------------- stored turns
+
+def store_turns(log: DataFrame, out: str, keep_days: int = 30, available_now: bool = True):
+    """Start the stream that stores finished replies under ``out``; started again, it resumes there.
+
+    Lines that landed over ``keep_days`` ago are no longer read, so replies that never
+    finish stop costing anything. A replayed micro-batch replaces its own output.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        reply_tokens(batch).withColumn("landed", F.current_date()).write.mode("overwrite").parquet(
+            f"{out}/lines/batch={batch_id}"
+        )
+        lines = spark.read.parquet(f"{out}/lines")
+        touched = lines.where(F.col("batch") == batch_id).select("request_id").distinct()
+        recent = lines.where(F.col("landed") >= F.date_sub(F.current_date(), keep_days))
+        known = recent.join(touched, "request_id", "left_semi").dropDuplicates(["request_id", "seq"])
+        assembled(known).select("request_id", strip_think_blocks(F.col("raw")).alias("content"), "token_count").write.mode(
+            "overwrite"
+        ).parquet(f"{out}/turns/batch={batch_id}")
+
+    writer = log.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def stored_turns(spark: SparkSession, out: str) -> DataFrame:
+    """request_id, content, token_count: the latest version of each turn that ``store_turns`` wrote."""
+    latest = spark.read.parquet(f"{out}/turns").groupBy("request_id").agg(
+        F.max_by(F.struct("content", "token_count"), "batch").alias("turn")
+    )
+    return latest.select("request_id", "turn.*")

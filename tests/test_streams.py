@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from retailyard.functions.text import strip_think_blocks
@@ -13,7 +15,8 @@ from retailyard.plans import streams
 from retailyard.sources.replies import completed_replies
 from retailyard.sources.tables import load_table
 from retailyard.streaming import replies as RS
-from retailyard.streaming.replies import live_filter
+from retailyard.streaming.changes import triage_stream
+from retailyard.streaming.replies import visible_text
 from tests.conftest import sf_dir
 
 
@@ -21,9 +24,9 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def _split_log(src_dir: str, parts: int) -> str:
-    """Copy the reply log into several files in arrival (ts) order, as a live feed would land."""
-    table = pq.read_table(os.path.join(src_dir, "reply_log.parquet")).sort_by("ts")
+def _split(src_dir: str, name: str, parts: int, order) -> str:
+    """A folder that holds a feed as several files, cut after sorting by ``order``."""
+    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by(order)
     out = tempfile.mkdtemp(prefix="retailyard-log-")
     step = (table.num_rows + parts - 1) // parts
     for i in range(parts):
@@ -42,32 +45,38 @@ def test_stream_matches_batch(spark):
     assert got.count() > 0
 
 
-def test_stream_independent_of_batches_and_restart(spark):
-    folder = _split_log(sf_dir("0.01"), 6)
-    one = RS.completed_stream(RS.read_log_stream(spark, folder))
+# By time as a live feed lands; by descending key so that each file covers all of the time; by text so
+# that a reply's lines come in any order over all files.
+@pytest.mark.parametrize("order", ["ts", [("request_id", "descending")], "line"])
+def test_turns_independent_of_batches_and_restart(spark, order):
+    folder = _split(sf_dir("0.01"), "reply_log", 4, order)
     out = tempfile.mkdtemp(prefix="retailyard-sink-")
-    RS.run_to_parquet(one, f"{out}/a", f"{out}/ca").awaitTermination()
-    many = RS.completed_stream(RS.read_log_stream(spark, folder, files_per_trigger=1))
-    RS.run_to_parquet(many, f"{out}/b", f"{out}/cb").awaitTermination()
+    want = completed_replies(load_table(spark, sf_dir("0.01"), "reply_log")).count()
+    for _ in range(2):  # the second run resumes and finds nothing new
+        RS.store_turns(RS.read_log_stream(spark, folder, files_per_trigger=1), out).awaitTermination()
+        turns = RS.stored_turns(spark, out)
+        assert turns.count() == want
+    one = streams.reply_stream_to_turns(spark, sf_dir("0.01"))
     cols = ["request_id", "content", "token_count"]
-    a, b = spark.read.parquet(f"{out}/a"), spark.read.parquet(f"{out}/b")
-    assert _rows(a, cols) == _rows(b, cols)
-    # Restart: a second run on the same checkpoint adds nothing twice.
-    again = RS.completed_stream(RS.read_log_stream(spark, folder, files_per_trigger=1))
-    RS.run_to_parquet(again, f"{out}/b", f"{out}/cb").awaitTermination()
-    assert _rows(spark.read.parquet(f"{out}/b"), cols) == _rows(a, cols)
+    assert _rows(turns, cols) == _rows(one, cols)
 
 
-def test_live_filter_cases():
-    def run(tokens):
-        inside, buf, out = False, "", []
-        for t in tokens:
-            pieces, inside, buf = live_filter(t, inside, buf)
-            out += pieces
-        return out
+def _shown(tokens):
+    held, inside, out = "", False, []
+    for i, token in enumerate(tokens):
+        text, held, inside = visible_text(held + token, inside, last=i == len(tokens) - 1)
+        out.append(text)
+    return out
+
 
-    assert run(["A<think>x", "</thi", "nk>B", ""]) == ["A", "B", ""]
-    assert run(["<thi", "nk>x</think>B", ""]) == ["<thi", "nk>x</think>B", ""]
+def test_think_blocks_stay_hidden_however_their_tags_are_split():
+    # Made-up reply texts.
+    assert _shown(["A<think>x", "</thi", "nk>B", ""]) == ["A", "", "B", ""]
+    assert _shown(["a <thi", "NK>x</THINK", ">B<", "b", ""]) == ["a ", "", "B", "<b", ""]
+    assert _shown(["1 <", "th"]) == ["1 ", "<th"]
+    reply = "x<think>one</think>y<Think>two</THINK>z <t"
+    for size in range(1, 9):
+        assert "".join(_shown([reply[i : i + size] for i in range(0, len(reply), size)])) == "xyz <t"
 
 
 def test_change_triage_stream_matches_batch(spark):
@@ -77,23 +86,30 @@ def test_change_triage_stream_matches_batch(spark):
 
 
 def test_live_view_independent_of_batches(spark):
-    folder = _split_log(sf_dir("0.01"), 5)
+    folder = _split(sf_dir("0.01"), "reply_log", 4, [("request_id", "descending")])
     out = tempfile.mkdtemp(prefix="retailyard-live-")
-    RS.run_to_parquet(RS.visible_stream(RS.read_log_stream(spark, folder)), f"{out}/a", f"{out}/ca").awaitTermination()
     RS.run_to_parquet(
         RS.visible_stream(RS.read_log_stream(spark, folder, files_per_trigger=1)), f"{out}/b", f"{out}/cb"
     ).awaitTermination()
-    cols = ["request_id", "seq", "piece_no", "text"]
-    a = _rows(spark.read.parquet(f"{out}/a"), cols)
-    assert a and a == _rows(spark.read.parquet(f"{out}/b"), cols)
-    assert not any("<think>" in r[3] and "</think>" in r[3] for r in a if r[3].startswith("<think>"))
+    cols = ["request_id", "seq", "text"]
+    got = _rows(spark.read.parquet(f"{out}/b"), cols)
+    assert got == _rows(streams.visible_tokens(spark, sf_dir("0.01")), cols)
+    texts = {}
+    for request, _, text in got:
+        texts[request] = texts.get(request, "") + text
+    assert texts and not any("think>" in t.lower() for t in texts.values())
 
 
-def test_change_triage_resumes_after_stop(spark):
-    import shutil
+def test_triage_keeps_every_request_whatever_the_file_order(spark):
+    folder = _split(sf_dir("0.01"), "change_requests", 4, [("ts", "descending")])
+    out = tempfile.mkdtemp(prefix="retailyard-triage-")
+    triage_stream(spark, folder, out, files_per_trigger=1).awaitTermination()
+    cols = ["seq", "kind", "valid", "reason"]
+    got = _rows(spark.read.parquet(f"{out}/requests"), cols)
+    assert got == _rows(streams.change_triage_batch(spark, sf_dir("0.01")), cols)
 
-    from retailyard.streaming.changes import triage_stream
 
+def test_change_triage_resumes_after_stop(spark):
     table = pq.read_table(os.path.join(sf_dir("0.01"), "change_requests.parquet")).sort_by("ts")
     feed = tempfile.mkdtemp(prefix="retailyard-feed-")
     half = table.num_rows // 2
