@@ -82,7 +82,8 @@ def _pack(vectors: DataFrame, k: int, sample: tuple[np.ndarray, np.ndarray] | No
                 }])
 
     ordered = vectors.repartitionByRange(tasks, F.desc("norm"), F.xxhash64("vec_id")).sortWithinPartitions(F.desc("norm"))
-    return ordered.select("vec_id", "vector").mapInPandas(pack, PACKED).checkpoint()
+    # Blocks are paired with each other, so their number must follow the rows, not the shuffle partitions.
+    return ordered.select("vec_id", "vector").coalesce(tasks).mapInPandas(pack, PACKED).checkpoint()
 
 
 def _compare(k: int, pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
