@@ -644,10 +644,12 @@ def apply_wishlist_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     return after.groupBy(*PAIR).agg(F.min_by("ts", "seq").alias("added_at"))
 
 
-def cart_states(reqs: DataFrame, saved: DataFrame) -> DataFrame:
+def cart_states(reqs: DataFrame, saved: DataFrame, blank: int = 0) -> DataFrame:
     """Final state of every cart pair that is stored or touched by a request:
     customer_id, product_id, quantity (NULL when no line remains), touched,
-    last_add_seq.
+    last_add_seq, created_at (when the remaining line was created) and
+    unchanged (the stored line as it was). A stored line without a quantity
+    counts as ``blank``.
 
     The stored row counts as a first add. Remove, clear and a set below 1
     reset the line; sets before the first add after the last reset hit no row;
@@ -656,11 +658,12 @@ def cart_states(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     passes), so no pair's history is ever gathered into one row.
     """
     stored = saved.filter(F.col("list") == "cart").select(
-        F.lit(NEG_INF_SEQ).alias("seq"), F.lit("add").alias("op"), "customer_id", "product_id",
-        F.coalesce(F.col("quantity").cast("bigint"), F.lit(0)).alias("qty"), F.lit(False).alias("_req"),
+        F.lit(NEG_INF_SEQ).alias("seq"), F.col("created_at").alias("ts"), F.lit("add").alias("op"),
+        "customer_id", "product_id",
+        F.coalesce(F.col("quantity").cast("bigint"), F.lit(blank)).alias("qty"), F.lit(False).alias("_req"),
     )
     pair_ops = reqs.filter(F.col("op").isin("add", "set", "remove")).select(
-        "seq", "op", "customer_id", "product_id",
+        "seq", "ts", "op", "customer_id", "product_id",
         F.when(F.col("op") == "add", F.coalesce(F.col("quantity"), F.lit(1))).otherwise(F.col("quantity")).alias("qty"),
         F.lit(True).alias("_req"),
     ).filter(~((F.col("op") == "add") & (F.col("qty") < 1)))
@@ -689,12 +692,13 @@ def cart_states(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     marks = live.groupBy(*PAIR).agg(
         F.min(F.when(adds, F.col("seq"))).alias("_first_add"),
         F.max(F.when(adds, F.col("seq"))).alias("last_add_seq"),
+        F.min_by("ts", F.when(adds, F.col("seq"))).alias("created_at"),
         F.max(F.when(is_set, F.col("seq"))).alias("_last_set"),
         F.max_by(F.when(is_set, F.col("qty")), F.when(is_set, F.col("seq"))).alias("_last_set_qty"),
     )
     valid = F.col("_last_set") > F.col("_first_add")
     marks = marks.select(
-        *PAIR, "_first_add", "last_add_seq",
+        *PAIR, "_first_add", "last_add_seq", "created_at",
         F.when(valid, F.col("_last_set")).alias("_set_seq"), F.when(valid, F.col("_last_set_qty")).alias("_set_qty"),
     )
     # Pass 3: the adds after the counted set (all adds without one).
@@ -706,7 +710,8 @@ def cart_states(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     qty = F.when(
         F.col("_first_add").isNotNull(), F.coalesce(F.col("_set_qty"), F.lit(0)) + F.coalesce(F.col("_adds"), F.lit(0))
     )
-    return out.select(*PAIR, qty.alias("quantity"), "touched", "last_add_seq")
+    unchanged = (F.col("last_add_seq") == NEG_INF_SEQ) & F.col("_set_seq").isNull()
+    return out.select(*PAIR, qty.alias("quantity"), "touched", "last_add_seq", "created_at", unchanged.alias("unchanged"))
 
 
 def apply_cart_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
@@ -716,33 +721,64 @@ def apply_cart_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
-def carts_after_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
+def carts_after_changes(reqs: DataFrame, saved: DataFrame, blank: int = 0) -> DataFrame:
     """The whole cart list after the changes, as saved_products rows (list 'cart').
 
-    Untouched lines keep their id; new lines get ids above all saved rows,
-    keyed by the seq of their last add.
+    Stored lines keep their id; new lines get ids above all saved rows, keyed
+    by the seq of their last add. ``blank`` is what a stored line without a
+    quantity counts as once a request changes it.
     """
     # Read twice below (kept and new lines), so materialised once.
-    states = cart_states(reqs, saved).filter(F.col("quantity").isNotNull()).checkpoint(eager=True)
+    states = cart_states(reqs, saved, blank).filter(F.col("quantity").isNotNull()).checkpoint(eager=True)
     stored = saved.filter(F.col("list") == "cart").select(
         F.col("id").alias("_sid"), F.col("customer_id").alias("_c"), F.col("product_id").alias("_p"),
-        F.col("created_at").alias("_at"),
+        F.col("quantity").alias("_stored"),
     )
     joined = states.join(
         stored, (states["customer_id"] == stored["_c"]) & (states["product_id"] == stored["_p"]), "left"
     )
     kept = joined.filter(F.col("_sid").isNotNull()).select(
         F.col("_sid").alias("id"), F.lit("cart").alias("list"), "customer_id", "product_id",
-        F.col("quantity").cast("int").alias("quantity"), F.col("_at").alias("created_at"),
+        F.when(F.col("unchanged"), F.col("_stored")).otherwise(F.col("quantity")).cast("int").alias("quantity"),
+        "created_at",
     )
-    fresh = joined.filter(F.col("_sid").isNull()).select("customer_id", "product_id", "quantity", "last_add_seq")
+    fresh = joined.filter(F.col("_sid").isNull())
     fresh = next_ids(fresh, F.col("last_add_seq"), saved).select(
         "id", F.lit("cart").alias("list"), "customer_id", "product_id",
-        F.col("quantity").cast("int").alias("quantity"), F.lit(None).cast("timestamp").alias("created_at"),
+        F.col("quantity").cast("int").alias("quantity"), "created_at",
     )
     return kept.unionByName(fresh)
 
 
+def wishlists_after_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
+    """The whole wishlist after the changes, as saved_products rows.
+
+    Stored products keep their id, also if removed and added again; others get
+    ids above all saved rows, keyed by the seq of the request that added them.
+    """
+    reqs = reqs.filter(F.col("op").isin("add", "remove") & F.col("product_id").isNotNull())
+    stored = saved.filter(F.col("list") == "wishlist")
+    touched = reqs.select(*PAIR).distinct()
+    removed = reqs.filter("op = 'remove'").groupBy(*PAIR).agg(F.max("seq").alias("_removed"))
+    first = (
+        reqs.filter("op = 'add'").join(removed, PAIR, "left")
+        .filter(F.col("_removed").isNull() | (F.col("seq") > F.col("_removed")))
+        .groupBy(*PAIR)
+        .agg(F.min("seq").alias("_seq"), F.min_by("ts", "seq").alias("_ts"), F.max("_removed").alias("_removed"))
+    )
+    untouched = stored.join(touched, PAIR, "left_anti")
+    # Stored lines that were never removed stay as they are, however often they were added again.
+    staying = stored.join(touched.join(removed, PAIR, "left_anti"), PAIR, "left_semi")
+    ids = stored.select("id", *PAIR, F.lit(True).alias("_stored"))
+    added = first.join(ids, PAIR, "left").filter(F.col("_stored").isNull() | F.col("_removed").isNotNull())
+    new = next_ids(added.withColumnRenamed("id", "_id"), F.col("_seq"), saved).select(
+        F.coalesce("_id", "id").alias("id"), F.lit("wishlist").alias("list"), *PAIR,
+        F.lit(None).cast("int").alias("quantity"), F.col("_ts").alias("created_at"),
+    )
+    columns = new.columns
+    return untouched.select(*columns).unionByName(staying.select(*columns)).unionByName(new)
+
+
 # ---------------------------------------------------------------- conversations
 
 def append_messages(reqs: DataFrame, messages: DataFrame) -> DataFrame:

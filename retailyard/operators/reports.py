@@ -249,3 +249,43 @@ def returns_by_reason(returns: DataFrame) -> DataFrame:
         F.coalesce(F.sum("refund_amount"), F.lit(0)).cast("decimal(20,2)").alias("refund_total"),
         F.sum(F.when(F.col("refund_amount").isNull(), 1).otherwise(0)).cast("bigint").alias("without_refund"),
     )
+
+
+def reorder_plan(
+    products: DataFrame, inventory: DataFrame, lines: DataFrame, orders: DataFrame, as_of, days: int = 30
+) -> DataFrame:
+    """Products that sold more in the last ``days`` days than is in stock, and the units missing."""
+    since = F.date_sub(F.to_date(_ts(as_of)), days).cast("timestamp")
+    recent = orders.filter(F.col("created_at").between(since, _ts(as_of)))
+    sold = sales_per_product(lines, recent).select(F.col("product_id").alias("id"), F.col("units").alias("sold"))
+    stock = inventory.groupBy(F.col("product_id").alias("id")).agg(F.sum("quantity").alias("stock"))
+    return (
+        products.select("id", "name", "sku").join(sold, "id", "left").join(stock, "id", "left")
+        .select(
+            F.col("id").alias("product_id"), "name", "sku",
+            F.coalesce("stock", F.lit(0)).cast("bigint").alias("stock"),
+            F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold"),
+        )
+        .filter(F.col("sold") > F.col("stock"))
+        .withColumn("missing", F.col("sold") - F.col("stock"))
+    )
+
+
+def money_audit(orders: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Orders whose stored total differs from their lines, or with more refunded than paid."""
+    totals = lines.groupBy(F.col("order_id").alias("id")).agg(F.sum(F.col("quantity") * F.col("price")).alias("_lines"))
+    refunds = (
+        returns.filter(F.col("status").isin("approved", "completed"))
+        .groupBy(F.col("order_id").alias("id")).agg(F.sum("refund_amount").alias("_refunds"))
+    )
+    return (
+        orders.select("id", "order_number", "total").join(totals, "id", "left").join(refunds, "id", "left")
+        .select(
+            "id", "order_number", "total",
+            F.coalesce("_lines", F.lit(0)).cast("decimal(31,2)").alias("lines_total"),
+            F.coalesce("_refunds", F.lit(0)).cast("decimal(20,2)").alias("refunded"),
+        )
+        .withColumn("wrong_total", F.col("total") != F.col("lines_total"))
+        .withColumn("over_refunded", F.col("refunded") > F.col("total"))
+        .filter("wrong_total or over_refunded")
+    )

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailyard.functions.text import clean_reply
+from retailyard.functions.text import clean_reply, strip_think_blocks
 from retailyard.operators import assistant as A
 from retailyard.operators import changes as C
 from retailyard.operators.inference import client_from_settings, generate, prompt_messages
@@ -16,6 +16,7 @@ from retailyard.operators.ranking import next_ids
 from retailyard.plans import SNAPSHOT_AS_OF
 from retailyard.plans.changes import _Run
 from retailyard.sources.changes import requests
+from retailyard.sources.replies import completed_replies
 from retailyard.sources.replies import reply_tokens as parse_reply_tokens
 from retailyard.sources.tables import Tables
 
@@ -158,6 +159,13 @@ FROM hits WHERE by_tag OR by_name
 """
 
 
+def advice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product recommended in a finished shopping reply exists, is in stock and fits the budget."""
+    t = Tables(spark, data_dir)
+    replies = completed_replies(t.reply_log).select("request_id", strip_think_blocks(F.col("raw")).alias("content"))
+    return A.advice_audit(replies, A.extract_budget(_chats(t, "shop")), t.products, t.inventory)
+
+
 def reply_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token text and done flag of every distinct reply log line."""
     return parse_reply_tokens(Tables(spark, data_dir).reply_log)

@@ -248,6 +248,15 @@ def apply_cart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.result(C.apply_cart_changes(_reqs(t, "cart"), t.saved_products))
 
 
+def saved_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carts and wishlists after all their requests: the whole new saved_products table."""
+    t, run = Tables(spark, data_dir), _Run(spark, "saved_after_changes")
+    carts = C.carts_after_changes(_reqs(t, "cart"), t.saved_products, blank=1)
+    wishlists = C.wishlists_after_changes(_reqs(t, "wishlist"), t.saved_products)
+    saved = run.result(carts.unionByName(wishlists), "saved_products")
+    return saved.select("list", "customer_id", "product_id", "quantity", "created_at")
+
+
 def check_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checkout request judged alone against stored carts and stock."""
     t = Tables(spark, data_dir)

@@ -222,3 +222,43 @@ SELECT trim(split_part(reason, ':', 1)) AS reason_type, COUNT(*) AS returns,
 FROM order_returns
 GROUP BY 1
 """
+
+
+def reorder_plan(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF, days: int = 30) -> DataFrame:
+    """What to buy in: products whose stock would not last as long again as the last ``days`` days."""
+    t = Tables(spark, data_dir)
+    return R.reorder_plan(t.products, t.inventory, t.order_lines, t.shop_orders, as_of, days)
+
+
+REORDER_PLAN_SQL = """
+SELECT p.id AS product_id, p.name, p.sku, CAST(COALESCE(i.n, 0) AS BIGINT) AS stock, CAST(s.n AS BIGINT) AS sold,
+       CAST(s.n - COALESCE(i.n, 0) AS BIGINT) AS missing
+FROM (SELECT id, name, sku FROM products) p
+JOIN (SELECT p.id, COALESCE(SUM(l.quantity), 0) AS n
+      FROM products p LEFT JOIN (
+        SELECT product_id, quantity FROM order_lines JOIN shop_orders o ON o.id = order_id
+        WHERE o.status <> 'cancelled'
+          AND o.created_at BETWEEN TIMESTAMP '2026-12-01 00:00:00' AND TIMESTAMP '2026-12-31 12:00:00'
+      ) l ON l.product_id = p.id GROUP BY p.id) s ON s.id = p.id
+LEFT JOIN (SELECT product_id, SUM(quantity) AS n FROM inventory GROUP BY 1) i ON i.product_id = p.id
+WHERE s.n > COALESCE(i.n, 0)
+"""
+
+
+def money_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose money does not add up."""
+    t = Tables(spark, data_dir)
+    return R.money_audit(t.shop_orders, t.order_lines, t.order_returns)
+
+
+MONEY_AUDIT_SQL = """
+SELECT *, total <> lines_total AS wrong_total, refunded > total AS over_refunded
+FROM (SELECT o.id, o.order_number, o.total,
+             CAST(COALESCE((SELECT SUM(quantity * price) FROM order_lines l WHERE l.order_id = o.id), 0)
+                  AS DECIMAL(31,2)) AS lines_total,
+             CAST(COALESCE((SELECT SUM(refund_amount) FROM order_returns r
+                            WHERE r.order_id = o.id AND r.status IN ('approved', 'completed')), 0)
+                  AS DECIMAL(20,2)) AS refunded
+      FROM shop_orders o)
+WHERE total <> lines_total OR refunded > total
+"""

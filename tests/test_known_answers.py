@@ -119,3 +119,37 @@ def test_mentions_need_the_exact_tag(spark):
     )
     got = sorted((r.id, r.product_id, r.by_tag, r.rank) for r in A.product_mentions(replies, products).collect())
     assert got == [(2, 7, True, 1), (3, 7, False, 3), (3, 8, False, 2), (3, 9, False, 1)]
+
+
+def test_saved_lists_after_changes(spark):
+    old = datetime(2026, 1, 1)
+    line = lambda i, which, product, quantity: {
+        "id": i, "list": which, "customer_id": 1, "product_id": product, "quantity": quantity, "created_at": old}
+    saved = table(
+        spark, "saved_products", line(1, "cart", 1, None), line(2, "cart", 2, None), line(3, "cart", 3, 4),
+        line(4, "wishlist", 1, None), line(5, "wishlist", 2, None), line(6, "wishlist", 3, None),
+    )
+    cart = lambda op, product, quantity=None: ("cart", {"op": op, "customer_id": 1, "product_id": product, "quantity": quantity})
+    wish = lambda op, product: ("wishlist", {"op": op, "customer_id": 1, "product_id": product})
+    rows = feed(
+        spark, cart("add", 2, 2), cart("remove", 3), cart("add", 3), cart("add", 4, 0), cart("add", 5, 3), cart("set", 6, 3),
+        wish("add", 1), wish("remove", 2), wish("add", 2), wish("remove", 3), wish("add", 7), wish("add", 7),
+    )
+    carts = C.carts_after_changes(requests(rows, "cart"), saved, blank=1)
+    lists = C.wishlists_after_changes(requests(rows, "wishlist"), saved)
+    got = sorted((r.list, r.product_id, r.id, r.quantity, r.created_at) for r in carts.unionByName(lists).collect())
+    assert got == [
+        ("cart", 1, 1, None, old), ("cart", 2, 2, 3, old), ("cart", 3, 3, 1, NOW), ("cart", 5, 11, 3, NOW),
+        ("wishlist", 1, 4, None, old), ("wishlist", 2, 5, None, NOW), ("wishlist", 7, 17, None, NOW),
+    ]
+
+
+def test_advice_is_checked_against_catalog_stock_and_budget(spark):
+    products = table(spark, "products", *({"id": i, "name": "p", "sku": str(i), "price": Decimal(10 * i)} for i in (1, 2, 3)))
+    inventory = table(spark, "inventory", *({"id": i, "product_id": i, "quantity": q} for i, q in ((1, 5), (2, 0), (3, 1))))
+    replies = spark.createDataFrame(
+        [(1, "[ID:1] [ID:1] [ID:2] [ID:3] [ID:01] [id:1]"), (2, "[ID:3]"), (3, "none"), (4, "[ID:1]")], "request_id long, content string"
+    )
+    budgets = spark.createDataFrame([(1, Decimal(20)), (2, None), (3, None)], "request_id long, budget decimal(12,2)")
+    got = {(r.request_id, r.tag): r.verdict for r in A.advice_audit(replies, budgets, products, inventory).collect()}
+    assert got == {(1, "1"): "ok", (1, "2"): "sold_out", (1, "3"): "over_budget", (1, "01"): "unknown", (2, "3"): "ok"}
