@@ -216,11 +216,16 @@ def toxicity(model: np.ndarray, lexicon: dict[int, float], base: float, text: st
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """Up to ``size`` toxic and ``size`` other labelled documents, the same on every run."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
+    known = labels.where("toxic is not null and doc_id is not null").select(
+        "doc_id", "toxic", F.xxhash64("doc_id").alias("hash")
     )
+    # The task that ranks a class only gets the rows whose hashes are low enough to be chosen.
+    share = F.lit(2.0 * size + 100) / F.col("count")
+    likely = known.join(F.broadcast(known.groupBy("toxic").count()), "toxic").where(
+        F.col("hash") <= share * 2.0**64 - 2.0**63
+    )
+    order = Window.partitionBy("toxic").orderBy("hash", "doc_id")
+    chosen = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).select("doc_id", "toxic")
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # 2 * size rows of two numbers
 
 

@@ -96,6 +96,14 @@ def test_restored_spelling_and_lexicon(spark):
     assert [r.t.score >= 0.5 for r in scores.collect()] == [True, True, False, False]
 
 
+def test_labelled_sample_is_the_lowest_hashes_of_each_class(spark):
+    labels = spark.range(3_000).selectExpr("id as doc_id", "int(id % 3 = 0) as toxic")
+    got = toxicity.labelled_sample(labels.selectExpr("doc_id", "'a' as text"), labels, 20).collect()
+    hashed = labels.selectExpr("doc_id", "toxic", "xxhash64(doc_id) as h").orderBy("h").collect()
+    want = {r.doc_id for toxic in (0, 1) for r in [r for r in hashed if r.toxic == toxic][:20]}
+    assert {r.doc_id for r in got} == want and len(got) == 40
+
+
 def test_rule_spans_equal_plain_patterns():
     rng = random.Random(5)
     parts = ["1", "23", "4.", ".", "@", "a", "b.c", "-", " ", "+", "(", ")", "255", "300", "4012888888881881"]
