@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from retailyard.llm.texts import on_text, read
 from retailyard.operators.ranking import blocked_running_sum
+from retailyard.workspace import ensure_checkpoint_dir
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 SPLIT = WORDS + r"|\s+(?!\S)|\s+"
@@ -62,12 +63,14 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
 
     Null lengths are left out; an empty table gives an empty histogram.
     """
+    ensure_checkpoint_dir(lengths.sparkSession)
     counts = (
         lengths.where(F.col(length).isNotNull())
         .groupBy(F.col(length).cast("long").alias("length"))
         .agg(F.count(F.lit(1)).alias("documents"))
         .withColumn("tokens", F.col("length") * F.col("documents"))
         .withColumn("down", -F.col("length"))
+        .checkpoint()  # read three times below; the texts are encoded once
     )
     sums = blocked_running_sum(
         counts, [], "down", {"documents": "documents_from", "tokens": "tokens_from"}, block=4096
