@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailyard.operators import accounts
 from retailyard.operators import changes as C
 from retailyard.operators import checkout as K
 from retailyard.operators.ranking import next_ids
@@ -390,3 +391,35 @@ def resolve_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     ids = parts[0].unionByName(parts[1]).unionByName(parts[2]).filter(F.col("identifier").isNotNull())
     return resolve(ids, t.staff, t.shoppers)
+
+
+def merge_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with the same email merged into the oldest one, which takes over all they own.
+
+    Returns each merged account with what it owned; the new tables are written beside it.
+    """
+    t, run = Tables(spark, data_dir), _Run(spark, "merge_shoppers")
+    merged = run.result(accounts.accounts_to_merge(t.shoppers), "merged_accounts")
+    run.write(t.shoppers.join(merged, "id", "left_anti"), "shoppers")
+    for name in ("shop_orders", "order_returns", "assistant_messages"):
+        run.write(accounts.move_to_kept(getattr(t, name), merged), name)
+    run.write(accounts.merge_saved(t.saved_products, merged), "saved_products")
+    return run.result(
+        accounts.owned_rows(merged, t.shop_orders, t.order_returns, t.saved_products, t.assistant_messages)
+    )
+
+
+MERGE_SHOPPERS_SQL = r"""
+WITH keyed AS (
+  SELECT id, lower(regexp_replace(email, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g')) AS email FROM shoppers),
+m AS (
+  SELECT * FROM (SELECT id, MIN(id) OVER (PARTITION BY email) AS kept_id FROM keyed WHERE email <> '')
+  WHERE id <> kept_id)
+SELECT id, kept_id,
+       (SELECT COUNT(*) FROM shop_orders o WHERE o.customer_id = m.id) AS orders,
+       (SELECT COUNT(*) FROM order_returns r WHERE r.customer_id = m.id) AS returns,
+       (SELECT COUNT(*) FROM saved_products s WHERE s.customer_id = m.id) AS saved,
+       (SELECT COUNT(DISTINCT conversation_id) FROM assistant_messages a
+        WHERE a.customer_id = m.id AND a.channel = 'shop') AS conversations
+FROM m
+"""
