@@ -35,8 +35,11 @@ LETTERS = 32
 GRAM = 4
 MIN_SUPPORT = 3
 MIN_SHARE = 0.7
+#: A beginning also stands for words never seen, so hardly any other document may have it.
+BEGINNING_SHARE = 0.95
 PREFIXES = range(3, 7)
-LEXICON_LIMIT = 2_000
+#: The share of learned marks that may be there by chance.
+FALSE_MARKS = 0.001
 
 
 @lru_cache(maxsize=1)
@@ -133,8 +136,8 @@ def _words(token: str, model: np.ndarray) -> list[str]:
 
 
 def _marks(word: str) -> list[int]:
-    """Numbers of the word and of its beginnings."""
-    return [zlib.crc32(f"{word}$".encode())] + [zlib.crc32(word[:n].encode()) for n in PREFIXES if len(word) >= n]
+    """Numbers of the word (even) and of its beginnings (odd)."""
+    return [zlib.crc32(f"{word}$".encode()) & ~1] + [zlib.crc32(word[:n].encode()) | 1 for n in PREFIXES if len(word) >= n]
 
 
 def _marker(model: np.ndarray, weigh: Callable[[list[int]], object]) -> Callable[[str], set]:
@@ -159,41 +162,50 @@ def _marker(model: np.ndarray, weigh: Callable[[list[int]], object]) -> Callable
     return one
 
 
+def _telling(found: np.ndarray, everywhere: np.ndarray, rate: float) -> np.ndarray:
+    """Which marks occur in toxic documents too often for chance.
+
+    ``found`` of a mark's ``everywhere`` documents are toxic, and ``rate`` of all are. The
+    chance is bounded by Chernoff's inequality, and the limit on it (Benjamini and
+    Hochberg's) holds false marks to a share of FALSE_MARKS, however many are tried.
+    """
+    share = found / everywhere
+    with np.errstate(divide="ignore", invalid="ignore"):
+        excess = share * np.log(share / rate) + np.where(share < 1, (1 - share) * np.log((1 - share) / (1 - rate)), 0)
+    chance = np.where(share > rate, np.exp(-everywhere * excess), 1.0)
+    ranked = np.sort(chance)
+    passed = ranked[ranked <= FALSE_MARKS * np.arange(1, len(ranked) + 1) / len(ranked)]
+    return chance <= (passed[-1] if len(passed) else -1.0)
+
+
 def learn_lexicon(labelled: DataFrame, model: np.ndarray) -> tuple[dict[int, float], float]:
     """Marks that give toxic documents away, each with its share of toxic documents, and the share without any.
 
-    ``labelled`` (text, toxic) must be a bounded sample. Marks are chosen one by one
-    for the toxic documents that none of the earlier ones explains, so what a group
-    of copies has in common doesn't enter once a toxic word explains the group.
+    ``labelled`` (text, toxic) must be a bounded sample. Every mark is judged on all
+    distinct texts, so a word that mostly stands beside another toxic one is learned
+    too, and a text counts once however many copies it has.
     """
 
     def make() -> Callable[[str], tuple[bytes]]:
         marks = _marker(model, lambda found: found)
         return lambda text: (np.array(sorted(marks(text)), np.uint32).tobytes(),)
 
-    rows = labelled.select("toxic", on_text(make, "marks binary").alias("m")).select("toxic", "m.marks").toPandas()
+    texts = labelled.select("toxic", "text").distinct()
+    rows = texts.select("toxic", on_text(make, "marks binary").alias("m")).select("toxic", "m.marks").toPandas()
     toxic = rows["toxic"].to_numpy(float) > 0
     if not toxic.any():
         return {}, 0.0
     each = [np.frombuffer(m, np.uint32) for m in rows["marks"]]
-    in_toxic = np.unique(np.concatenate([m for m, t in zip(each, toxic, strict=True) if t]))
-    clean = np.zeros(len(in_toxic), np.int64)
-    for m, t in zip(each, toxic, strict=True):
-        if not t:
-            clean[np.searchsorted(in_toxic, np.intersect1d(m, in_toxic, assume_unique=True))] += 1
-    left = [np.searchsorted(in_toxic, m) for m, t in zip(each, toxic, strict=True) if t]
-    everywhere = np.bincount(np.concatenate(left), minlength=len(in_toxic))
-    share = everywhere / (everywhere + clean + 1)
-    lexicon: dict[int, float] = {}
-    while left and len(lexicon) < LEXICON_LIMIT:
-        support = np.bincount(np.concatenate(left), minlength=len(in_toxic))
-        gain = np.where((support >= MIN_SUPPORT) & (share > MIN_SHARE), support * (share - 0.5) ** 2, 0)
-        best = int(np.argmax(gain))
-        if not gain[best]:
-            break
-        lexicon[int(in_toxic[best])] = float(share[best])
-        left = [m for m in left if best not in m]
-    return lexicon, len(left) / (len(left) + (~toxic).sum() + 1)
+    marks, everywhere = np.unique(np.concatenate(each), return_counts=True)
+    marks, everywhere = marks[everywhere >= MIN_SUPPORT], everywhere[everywhere >= MIN_SUPPORT]
+    in_toxic = [np.flatnonzero(np.isin(marks, m)) for m, t in zip(each, toxic, strict=True) if t]
+    found = np.bincount(np.concatenate(in_toxic), minlength=len(marks))
+    share = found / (everywhere + 1)
+    chosen = (found >= MIN_SUPPORT) & (share > MIN_SHARE) & _telling(found, everywhere, toxic.mean())
+    chosen &= (marks % 2 == 0) | (found >= BEGINNING_SHARE * everywhere)
+    left = sum(not chosen[m].any() for m in in_toxic)
+    lexicon = dict(zip(marks[chosen].tolist(), share[chosen].tolist(), strict=True))
+    return lexicon, left / (left + (~toxic).sum() + 1)
 
 
 def toxicity(model: np.ndarray, lexicon: dict[int, float], base: float, text: str = "text") -> Column:

@@ -96,6 +96,17 @@ def test_restored_spelling_and_lexicon(spark):
     assert [r.t.score >= 0.5 for r in scores.collect()] == [True, True, False, False]
 
 
+def test_lexicon_has_words_that_stand_beside_others(spark):
+    # Made-up insults: the second never stands alone, and a harmless text has many copies labelled toxic.
+    plain = [f"the weather in town {i} is fine and calm" for i in range(60)]
+    toxic = [f"blorgnak and {'vuxtrim' if i % 2 else 'hello'} in town {i}" for i in range(20)]
+    table = docs(spark, *plain, *toxic, *["some quiet melody"] * 20)
+    model = toxicity.character_model(table)
+    lexicon = toxicity.learn_lexicon(table.selectExpr("text", "int(doc_id >= 60) as toxic"), model)
+    scores = docs(spark, "a vuxtrim", "a blorgnak", "a melody").select(toxicity.toxicity(model, *lexicon).alias("t"))
+    assert [r.t.score >= 0.5 for r in scores.collect()] == [True, True, False]
+
+
 def test_labelled_sample_is_the_lowest_hashes_of_each_class(spark):
     labels = spark.range(3_000).selectExpr("id as doc_id", "int(id % 3 = 0) as toxic")
     got = toxicity.labelled_sample(labels.selectExpr("doc_id", "'a' as text"), labels, 20).collect()
