@@ -29,8 +29,13 @@ LOOKALIKES = {
 }
 #: Log costs of a reading, besides what the character model says.
 LOOKS_LIKE, REPEATS, SEPARATES = -1.0, -0.5, -0.5
-SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
-ODD = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|(.)\1\1|^[\W\d_]|\d$")
+SIGN = f"[{re.escape(punctuation)}]"
+SPACED = re.compile(rf"(?<!\S){SIGN}*\S(?:[^\S\r\n]+\S){{2,}}{SIGN}*(?!\S)")
+DOUBLED = re.compile(r"(.)\1")
+#: Signs at a word's edge that may be letters of it; those further out are punctuation.
+EDGE = re.compile(f"[{re.escape(''.join(c for c in LOOKALIKES if not c.isalnum()))}]{{1,3}}")
+#: A word in so many of the sampled clean documents is no disguise.
+COMMON = 5
 LETTERS = 32
 GRAM = 4
 MIN_SUPPORT = 3
@@ -92,16 +97,21 @@ def character_model(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def restore(token: str, model: np.ndarray) -> str:
-    """The most likely reading of a disguised word; a blank in it parts words."""
+    """The most likely reading of a disguised word; a blank in it parts words.
+
+    Signs before its first and after its last letter or digit stand for letters if they can.
+    """
     numbers = _letter_numbers()
     # From the last three letters' numbers to the best score and its reading (a chain of letters).
     states: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     mask = LETTERS ** (GRAM - 1)
     before = ""
-    for char in token:
+    inside = [i for i, char in enumerate(token) if char.isalnum()] or [0]
+    for i, char in enumerate(token):
         following: dict[int, tuple[float, tuple | None]] = {}
         letters = [(char, 0.0)] if char.isalpha() else [(c, LOOKS_LIKE) for c in LOOKALIKES.get(char, "")]
-        silent = REPEATS if char == before else None if char.isalnum() else SEPARATES
+        edge = not inside[0] <= i <= inside[-1]
+        silent = REPEATS if char == before else None if char.isalnum() or edge and letters else SEPARATES
         for past, (score, chain) in states.items():
             for letter, cost in letters:
                 gram = past * LETTERS + int(numbers[ord(letter)])
@@ -125,14 +135,26 @@ def restore(token: str, model: np.ndarray) -> str:
     return "".join(reversed(out))
 
 
-def _words(token: str, model: np.ndarray) -> list[str]:
-    """A lower-case token's words, restored where its spelling is odd."""
-    bare = token.rstrip(punctuation)
-    start = bare.lstrip(punctuation)
-    bare = bare[-len(start) - 1 :] if start and bare[-len(start) - 1 : -len(start)] in tuple("@$!") else start
+def _words(token: str, model: np.ndarray, common: frozenset[str] = frozenset()) -> list[str]:
+    """The words that a lower-case token, or a spaced-out word, may stand for.
+
+    A common word stands for itself. Signs at the edges are tried as punctuation and as letters.
+    """
+    start = token.lstrip(punctuation)
+    bare = start.rstrip(punctuation)
     if not bare or bare.isdigit():
         return []
-    return restore(bare, model).split() if not bare.isalpha() or ODD.search(bare) else [bare]
+    if bare in common:
+        return [bare]
+    left = EDGE.match(token[: len(token) - len(start)][::-1])
+    right = EDGE.match(start[len(bare) :])
+    words = {bare} if bare.isalpha() else set()
+    for before in {"", left[0][::-1] if left else ""}:
+        for after in {"", *(right[0][:n] for n in range(1, len(right[0]) + 1))} if right else {""}:
+            whole = before + bare + after
+            if not whole.isalpha() or DOUBLED.search(whole):
+                words.update(restore(whole, model).split())
+    return sorted(words)
 
 
 def _marks(word: str) -> list[int]:
@@ -140,7 +162,9 @@ def _marks(word: str) -> list[int]:
     return [zlib.crc32(f"{word}$".encode()) & ~1] + [zlib.crc32(word[:n].encode()) | 1 for n in PREFIXES if len(word) >= n]
 
 
-def _marker(model: np.ndarray, weigh: Callable[[list[int]], object]) -> Callable[[str], set]:
+def _marker(
+    model: np.ndarray, common: frozenset[str], weigh: Callable[[list[int]], object]
+) -> Callable[[str], set]:
     """A function from a text to the set of what ``weigh`` makes of its words' marks."""
     known: dict[str, tuple] = {}
 
@@ -149,19 +173,27 @@ def _marker(model: np.ndarray, weigh: Callable[[list[int]], object]) -> Callable
         if found is None:
             if len(known) > 300_000:  # the cache starts anew; results don't depend on it
                 known.clear()
-            found = known[token] = tuple(x for word in _words(token, model) for x in weigh(_marks(word)))
+            found = known[token] = tuple(x for word in _words(token, model, common) for x in weigh(_marks(word)))
         return found
 
     def one(text: str) -> set:
         low = text.lower()
         marks = {x for token in set(low.split()) for x in of(token)}
         for run in SPACED.finditer(low):
-            marks.update(x for word in restore(run[0], model).split() for x in weigh(_marks(word)))
+            marks.update(x for word in _words(run[0], model) for x in weigh(_marks(word)))
         return marks
 
     return one
 
 
+def common_words(labelled: DataFrame) -> frozenset[str]:
+    """Words that several clean documents of a bounded sample (text, toxic) have in plain spelling."""
+    tokens = F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("token")
+    words = labelled.where("toxic = 0").select("text").distinct().select(tokens)
+    counted = words.groupBy(F.btrim("token", F.lit(punctuation)).alias("word")).count()
+    return frozenset(r.word for r in counted.where(F.col("count") >= COMMON).collect())
+
+
 def _telling(found: np.ndarray, everywhere: np.ndarray, rate: float) -> np.ndarray:
     """Which marks occur in toxic documents too often for chance.
 
@@ -178,7 +210,9 @@ def _telling(found: np.ndarray, everywhere: np.ndarray, rate: float) -> np.ndarr
     return chance <= (passed[-1] if len(passed) else -1.0)
 
 
-def learn_lexicon(labelled: DataFrame, model: np.ndarray) -> tuple[dict[int, float], float]:
+def learn_lexicon(
+    labelled: DataFrame, model: np.ndarray, common: frozenset[str] = frozenset()
+) -> tuple[dict[int, float], float]:
     """Marks that give toxic documents away, each with its share of toxic documents, and the share without any.
 
     ``labelled`` (text, toxic) must be a bounded sample. Every mark is judged on all
@@ -187,7 +221,7 @@ def learn_lexicon(labelled: DataFrame, model: np.ndarray) -> tuple[dict[int, flo
     """
 
     def make() -> Callable[[str], tuple[bytes]]:
-        marks = _marker(model, lambda found: found)
+        marks = _marker(model, common, lambda found: found)
         return lambda text: (np.array(sorted(marks(text)), np.uint32).tobytes(),)
 
     texts = labelled.select("toxic", "text").distinct()
@@ -208,15 +242,17 @@ def learn_lexicon(labelled: DataFrame, model: np.ndarray) -> tuple[dict[int, flo
     return lexicon, left / (left + (~toxic).sum() + 1)
 
 
-def toxicity(model: np.ndarray, lexicon: dict[int, float], base: float, text: str = "text") -> Column:
+def toxicity(
+    model: np.ndarray, lexicon: dict[int, float], base: float, text: str = "text", common: frozenset[str] = frozenset()
+) -> Column:
     """A struct (score): how likely the text is toxic, from 0 to 1.
 
     Every lexicon mark found in the restored text is independent evidence. Empty and
-    null texts, and texts without a mark, get ``base``.
+    null texts, and texts without a mark, get ``base``. Words in ``common`` are taken as they are.
     """
 
     def make() -> Callable[[str], tuple[float]]:
-        marks = _marker(model, lambda found: [m for m in found if m in lexicon])
+        marks = _marker(model, common, lambda found: [m for m in found if m in lexicon])
 
         def one(value: str) -> tuple[float]:
             return (float(1 - (1 - min(base, 0.49)) * np.prod([1 - lexicon[m] for m in marks(value)])),)
@@ -250,8 +286,11 @@ def document_toxicity(spark: SparkSession, data_dir: str, sample: int = 4_000) -
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = character_model(docs)
-    lexicon, base = learn_lexicon(labelled_sample(docs, labels.where(~held_out), sample), model)
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model, lexicon, base).alias("t"))
+    known = labelled_sample(docs, labels.where(~held_out), sample)
+    common = common_words(known)
+    lexicon, base = learn_lexicon(known, model, common)
+    score = toxicity(model, lexicon, base, common=common)
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("t"))
     return scored.select(
         "doc_id", "held_out", "t.score", F.when(F.col("t.score") >= 0.5, 1).otherwise(0).alias("predicted")
     )

@@ -96,6 +96,20 @@ def test_restored_spelling_and_lexicon(spark):
     assert [r.t.score >= 0.5 for r in scores.collect()] == [True, True, False, False]
 
 
+def test_disguises_at_edges_and_in_spaced_words(spark):
+    # Made-up insults in made-up disguises.
+    words = ("clavnok", "idrupot", "worvless")
+    table = docs(spark, *[f"the weather in town {i} is fine and calm" for i in range(60)], *[f"you {w} {i}" for w in words for i in range(20)])
+    model = toxicity.character_model(table)
+    labelled = table.selectExpr("text", "int(doc_id >= 60) as toxic")
+    common = toxicity.common_words(labelled)
+    assert "weather" in common and not common & set(words)
+    lexicon = toxicity.learn_lexicon(labelled, model, common)
+    texts = ["(lavnok", "|drupot", "worvle$$.", "iddrupot", "i d r u p o t!", '"i d r u p o t"', "i  d  r  u  p  o  t", '"clavnok!!"', "fine (calm) weather!"]
+    scores = docs(spark, *texts).select("text", toxicity.toxicity(model, *lexicon, common=common).alias("t"))
+    assert [r.text for r in scores.collect() if r.t.score < 0.5] == texts[-1:]
+
+
 def test_lexicon_has_words_that_stand_beside_others(spark):
     # Made-up insults: the second never stands alone, and a harmless text has many copies labelled toxic.
     plain = [f"the weather in town {i} is fine and calm" for i in range(60)]
