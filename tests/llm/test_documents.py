@@ -149,6 +149,16 @@ def test_redaction_replaces_each_span():
     assert personal_data.redact(text, personal_data.rule_spans(text)) == "mail [EMAIL] or [PHONE], card [CARD]"
 
 
+@pytest.mark.parametrize("repeats", [0, 40])
+def test_data_that_the_rules_miss_is_found(spark, repeats):
+    # Made-up contact data; the more a corpus has in these spellings, the less it may be rejected.
+    missed = ["ask (375) 555-4393 for it", "ask 1 (375) 555-4393 for it", "write jo.34 at mail7 dot example dot com soon"]
+    others = ["look at the dot matrix", "on 2021-03-14 it rained", "sum 9807915762804490 paid", 'token = "bc0d31ba76f17e56642e8751295a3fd5"']
+    find = personal_data.find_spans(*personal_data.learn_trees(docs(spark, *missed * repeats, *others)))
+    assert [personal_data.redact(t, find(t)[1]) for t in missed] == ["ask [PHONE] for it", "ask [PHONE] for it", "write [EMAIL] soon"]
+    assert [find(t)[1] for t in others] == [[]] * len(others)
+
+
 def test_histogram_answers_every_limit(spark):
     lengths = [0, 3, 3, 5, 9, 9, 9, 12]
     table = spark.createDataFrame([(n,) for n in [*lengths, None]], "n_tokens long")
