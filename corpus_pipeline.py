@@ -23,19 +23,33 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return kept.select("doc.*", "found").withColumn("lang", F.coalesce("lang", "found")).select(*docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id.
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of their own, as ids may repeat or be missing.
 
-    Rows without an id stay, as nothing tells them apart.
+    They are written, since keys given while reading could differ the next time.
     """
-    extra = near_duplicates(docs, shingle_words=3).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    path = new_output_dir(spark, "corpus/row_keys")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of near duplicates, keep one row: one with the smallest id, if any has an id."""
+    keyed = with_row_keys(spark, docs)
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3)
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    extra = keyed.select("row_key").join(first.select("first.row_key"), "row_key", "left_anti")
+    return keyed.join(extra, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(spark, docs)
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    leaks = benchmark_leaks(texts, read(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,3 +23,17 @@ def test_stages_decide_as_they_say(spark, tmp_path):
     assert kept == [{1, 2, 5, 6}, {1, 5, 6}, {6}, {6}, {6}]
     assert all(stage(spark, spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long"), str(tmp_path)).count() == 0
                for _, stage in corpus_pipeline.STAGES)
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    texts = [" ".join(f"{w}{i}" for i in range(20)) for w in ("ba", "ko", "mi")]
+    rows = [(i, t, "aa", "s", 1) for i, t in [(7, texts[0]), (5, texts[0]), (8, texts[1]), (None, texts[1]), (None, texts[2])]]
+    docs = spark.createDataFrame(rows * 2, SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, (5, 8, None), strict=True))
+    spark.createDataFrame([(1, texts[2])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert len(clean) == 8 and texts[2] not in {r.text for r in clean}
