@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailyard.llm.language import UNDETERMINED, language_vectors, predicted_language
+from retailyard.llm.language import language_vectors, predicted_language
 from retailyard.llm.leaks import benchmark_leaks
 from retailyard.llm.packing import pack
 from retailyard.llm.personal_data import learn_trees, redacted
@@ -16,10 +16,10 @@ from retailyard.workspace import new_output_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language (no letters); fill in the language where it is missing."""
+    """Drop documents without a letter; fill in the language where it is missing (``und`` if none is known)."""
     guess = predicted_language(*language_vectors(docs))
-    kept = docs.select(F.struct(*docs.columns).alias("doc"), guess["lang_pred"].alias("found"))
-    kept = kept.where(F.col("found") != UNDETERMINED)
+    kept = docs.where(F.col("text").rlike(r"\p{L}"))
+    kept = kept.select(F.struct(*docs.columns).alias("doc"), guess["lang_pred"].alias("found"))
     return kept.select("doc.*", "found").withColumn("lang", F.coalesce("lang", "found")).select(*docs.columns)
 
 

@@ -37,3 +37,8 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
     spark.createDataFrame([(1, texts[2])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert len(clean) == 8 and texts[2] not in {r.text for r in clean}
+
+
+def test_documents_stay_when_no_language_is_known(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words", None, "s", 1), (2, "12 !", None, "s", 1), (3, None, None, "s", 1)], SCHEMA)
+    assert [(r.doc_id, r.lang) for r in corpus_pipeline.keep_languages(spark, docs, str(tmp_path)).collect()] == [(1, "und")]
