@@ -16,7 +16,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from retailyard.llm.texts import read
+from retailyard.llm.texts import on_text, read
 
 #: White space by Unicode, without the four separator controls that Python's own split takes for it.
 CHUNKS = re.compile(r"(?:\S|[\x1c-\x1f])+")
 #: Chunks that a task keeps, and how long they may be.
-KNOWN_CHUNKS, LONGEST_CHUNK = 500_000, 32
+KNOWN_CHUNKS, LONGEST_CHUNK = 300_000, 32
 
 
 def vocabulary_path() -> str:
@@ -131,23 +131,6 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encoded(text: Column, path: str | None = None) -> Column:
-    """The text's token ids as binary, four little-endian bytes each.
-
-    Null, empty and blank texts have no ids. Texts of any length are encoded whole, and
-    equal texts get equal ids. Special tokens written out in a text count as such.
-    """
-    path = path or vocabulary_path()
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        to_ids = codec(path).encode
-        for texts in batches:
-            yield pd.Series([to_ids(t) if isinstance(t, str) else b"" for t in texts], dtype=object)
-
-    return encode(text)
-
-
 def decoded(ids: Column, path: str | None = None) -> Column:
     """The text that packed ids stand for: their tokens with a blank between. Null ids give an empty text."""
     path = path or vocabulary_path()
@@ -162,9 +145,25 @@ def decoded(ids: Column, path: str | None = None) -> Column:
 
 
 def encoded_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """(doc_id, ids, decoded) of every row, whatever other columns the table has."""
-    ids = docs.select("doc_id", encoded(F.col("text"), path).alias("ids"))
-    return ids.withColumn("decoded", decoded(F.col("ids"), path))
+    """(doc_id, ids, decoded) of every row: token ids as binary, four little-endian bytes
+    each, and the text that they decode to.
+
+    Null, empty and blank texts have no ids. Texts of any length are encoded whole, and
+    equal texts get equal ids. Special tokens written out in a text count as such. Other
+    columns don't matter.
+    """
+    path = path or vocabulary_path()
+
+    def make() -> Callable[[str], tuple[bytes, str]]:
+        one = codec(path)
+
+        def both(text: str) -> tuple[bytes, str]:
+            ids = one.encode(text)
+            return ids, one.decode(ids)
+
+        return both
+
+    return docs.select("doc_id", on_text(make, "ids binary, decoded string").alias("t")).select("doc_id", "t.*")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

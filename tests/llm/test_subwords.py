@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retailyard.llm import subwords
@@ -29,6 +30,8 @@ def test_odd_texts_equal_the_library(spark):
     got = {r.doc_id: (np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in subwords.encoded_documents(table).collect()}
     assert [got[i] for i in range(len(ODD))] == list(_library_results(ODD))
     assert subwords.encoded_documents(table.limit(0)).count() == 0
+    again = subwords.encoded_documents(table).select("decoded", subwords.decoded(F.col("ids")).alias("again"))
+    assert again.where("decoded = again").count() == len(ODD)
 
 
 @pytest.mark.parametrize("alphabet", ["etaoin shrdlu", "aàá'.,19 \n", "".join(map(chr, range(32, 1400)))])
