@@ -29,6 +29,14 @@ NEG_INF_SEQ = -(1 << 62)
 # New order lines get ids from (seq, position in the request); a request body
 # carries fewer items than this.
 ITEMS_PER_REQUEST = 1 << 20
+#: What stored columns can't hold: money from here on, and quantities above the largest.
+LEAST_TOO_DEAR = 10**8
+LARGEST_QUANTITY = (1 << 31) - 1
+
+
+def _quantity(value: Column) -> Column:
+    """A quantity for storage. One beyond what the column holds stays at the largest or smallest."""
+    return F.greatest(F.least(value, F.lit(LARGEST_QUANTITY)), F.lit(-LARGEST_QUANTITY)).cast("int")
 
 
 def _ids(df: DataFrame, col: str = "id", alias: str = "_k") -> DataFrame:
@@ -71,15 +79,18 @@ def create_orders(reqs: DataFrame, shoppers: DataFrame, products: DataFrame) ->
         .when(F.col("_bs").isNotNull(), F.lit("bad_item"))
         .otherwise(F.lit("ok"))
     )
-    ok = outcome == "ok"
     total = F.aggregate(
         F.coalesce("items", F.array().cast("array<struct<product_id:bigint,quantity:bigint,price:decimal(20,6)>>")),
         F.lit(0).cast("decimal(38,6)"),
         lambda acc, x: acc + (x["quantity"] * x["price"]),
     )
+    # A bad item may have no product with its price, so only good ones are added up.
+    total = F.when(outcome == "ok", F.round(total, 2))
+    outcome = F.when(total >= LEAST_TOO_DEAR, F.lit("out_of_range")).otherwise(outcome)
+    ok = outcome == "ok"
     return checked.select(
         "seq", outcome.alias("outcome"),
-        F.when(ok, F.round(total, 2).cast("decimal(20,2)")).alias("total"),
+        F.when(ok, total.cast("decimal(20,2)")).alias("total"),
         F.when(ok, F.size(F.coalesce("items", F.array())).cast("int")).alias("line_count"),
         "customer_id", "shipping_address", "notes", "items", "ts",
     )
@@ -87,12 +98,13 @@ def create_orders(reqs: DataFrame, shoppers: DataFrame, products: DataFrame) ->
 
 def new_orders_and_lines(accepted: DataFrame, orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows to append for accepted new orders: ids above all existing ones,
-    order numbers ``ORD-<year>-<id>``, status pending, created and updated at ``ts``."""
+    order numbers ``ORD-<year>-<id>``, status pending, created and updated at ``ts``.
+    A total that the column can't hold stays open; the lines tell it."""
     numbered = next_ids(accepted, F.col("seq"), orders)
     new_orders = numbered.select(
         "id",
         F.concat(F.lit("ORD-"), F.year("ts").cast("string"), F.lit("-"), F.col("id").cast("string")).alias("order_number"),
-        "customer_id", F.lit("pending").alias("status"), F.col("total").cast("decimal(10,2)").alias("total"),
+        "customer_id", F.lit("pending").alias("status"), F.col("total").try_cast("decimal(10,2)").alias("total"),
         "shipping_address", "notes", F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
     )
     exploded = numbered.select(
@@ -283,7 +295,7 @@ def adjust_stock(reqs: DataFrame, inventory: DataFrame) -> tuple[DataFrame, Data
     final = F.col("total") - F.least(-q0, F.col("min_prefix"))
     new_table = joined.select(
         "id", "product_id",
-        F.when(hit, final.cast("int")).otherwise(F.col("quantity")).alias("quantity"),
+        F.when(hit, _quantity(final)).otherwise(F.col("quantity")).alias("quantity"),
         "low_stock_threshold",
         F.when(hit, F.col("_ts")).otherwise(F.col("last_updated")).alias("last_updated"),
         F.coalesce(F.col("steps"), F.lit(0)).alias("steps"),
@@ -327,7 +339,7 @@ def stock_after_changes(sets: DataFrame, adjusts: DataFrame, inventory: DataFram
     ).otherwise(base)
     new_table = joined.select(
         "id", "product_id",
-        F.when(hit, folded_q.cast("int")).otherwise(F.col("quantity")).alias("quantity"),
+        F.when(hit, _quantity(folded_q)).otherwise(F.col("quantity")).alias("quantity"),
         F.when(hit, F.coalesce(F.col("_set_t").cast("int"), F.col("low_stock_threshold")))
         .otherwise(F.col("low_stock_threshold")).alias("low_stock_threshold"),
         F.when(hit, F.col("_ts")).otherwise(F.col("last_updated")).alias("last_updated"),
@@ -531,7 +543,7 @@ def apply_staff_changes(reqs: DataFrame, staff: DataFrame, tasks: DataFrame, mes
     adds = reqs.filter(F.col("op") == "add")
     claimed = first_claims(adds, F.col("email"), F.lit(True), staff.select(F.col("email").alias("_hk")))
     add_out = claimed.select(
-        "seq", "op", F.when(F.col("_claim_ok"), "added").otherwise("duplicate_email").alias("outcome"),
+        "seq", "op", F.when(F.col("_claim_ok") | F.col("email").isNull(), "added").otherwise("duplicate_email").alias("outcome"),
         F.lit(0).cast("bigint").alias("tasks_unassigned"), F.lit(0).cast("bigint").alias("messages_removed"),
     )
     dels = reqs.filter(F.col("op") == "delete")
@@ -717,7 +729,7 @@ def cart_states(reqs: DataFrame, saved: DataFrame, blank: int = 0) -> DataFrame:
 def apply_cart_changes(reqs: DataFrame, saved: DataFrame) -> DataFrame:
     states = cart_states(reqs, saved)
     return states.filter(F.col("touched") & F.col("quantity").isNotNull()).select(
-        "customer_id", "product_id", F.col("quantity").cast("int").alias("quantity")
+        "customer_id", "product_id", _quantity(F.col("quantity")).alias("quantity")
     )
 
 
@@ -739,13 +751,13 @@ def carts_after_changes(reqs: DataFrame, saved: DataFrame, blank: int = 0) -> Da
     )
     kept = joined.filter(F.col("_sid").isNotNull()).select(
         F.col("_sid").alias("id"), F.lit("cart").alias("list"), "customer_id", "product_id",
-        F.when(F.col("unchanged"), F.col("_stored")).otherwise(F.col("quantity")).cast("int").alias("quantity"),
+        F.when(F.col("unchanged"), F.col("_stored")).otherwise(_quantity(F.col("quantity"))).alias("quantity"),
         "created_at",
     )
     fresh = joined.filter(F.col("_sid").isNull())
     fresh = next_ids(fresh, F.col("last_add_seq"), saved).select(
         "id", F.lit("cart").alias("list"), "customer_id", "product_id",
-        F.col("quantity").cast("int").alias("quantity"), "created_at",
+        _quantity(F.col("quantity")).alias("quantity"), "created_at",
     )
     return kept.unionByName(fresh)
 

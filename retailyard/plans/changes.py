@@ -17,7 +17,7 @@ from retailyard.operators import changes as C
 from retailyard.operators import checkout as K
 from retailyard.operators.ranking import next_ids
 from retailyard.operators.views import resolve_accounts as resolve
-from retailyard.sources.changes import requests
+from retailyard.sources.changes import checked_requests
 from retailyard.sources.tables import Tables
 from retailyard.workspace import ensure_checkpoint_dir, new_output_dir
 
@@ -37,12 +37,21 @@ class _Run:
     def result(self, df: DataFrame, name: str = "result") -> DataFrame:
         return self.spark.read.parquet(self.write(df, name))
 
+    def requests(self, t: Tables, kind: str) -> DataFrame:
+        """Valid typed requests of one kind, parsed once per job and kept in the shared folder.
 
-def _reqs(t: Tables, kind: str) -> DataFrame:
-    """Valid typed requests of one kind, parsed once per job: jobs read them
-    several times, so they are checkpointed to the shared folder."""
-    ensure_checkpoint_dir(t.spark)
-    return requests(t.change_requests, kind).checkpoint(eager=True)
+        Those with a value that no stored column can hold are written with that as the
+        reason, and left out, so that they can't stop the others.
+        """
+        ensure_checkpoint_dir(self.spark)
+        checked = checked_requests(t.change_requests, kind).checkpoint(eager=True)
+        too_large = checked.filter("not fits").select("seq", F.lit("out_of_range").alias("outcome"))
+        self.too_large = self.result(too_large, f"{kind}_out_of_range")
+        return checked.filter("fits").drop("fits")
+
+    def decisions(self, decided: DataFrame) -> DataFrame:
+        """The decisions on the requests read last, one for each, also for those left out."""
+        return self.result(decided.unionByName(self.too_large, allowMissingColumns=True), "decisions")
 
 
 def _rejects(result: DataFrame, ok_values=("ok",)) -> DataFrame:
@@ -52,7 +61,7 @@ def _rejects(result: DataFrame, ok_values=("ok",)) -> DataFrame:
 def create_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """New pending orders with lines; one bad line rejects its whole order."""
     t, run = Tables(spark, data_dir), _Run(spark, "create_orders")
-    res = run.result(C.create_orders(_reqs(t, "order_create"), t.shoppers, t.products), "decisions")
+    res = run.decisions(C.create_orders(run.requests(t, "order_create"), t.shoppers, t.products))
     orders, lines = C.new_orders_and_lines(res.filter(F.col("outcome") == "ok"), t.shop_orders, t.order_lines)
     run.write(orders, "new_orders")
     run.write(lines, "new_order_lines")
@@ -63,7 +72,7 @@ def create_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest valid status and latest non-NULL notes per existing order."""
     t, run = Tables(spark, data_dir), _Run(spark, "update_order_status")
-    changed, table = C.update_order_status(_reqs(t, "order_status"), t.shop_orders)
+    changed, table = C.update_order_status(run.requests(t, "order_status"), t.shop_orders)
     run.write(table, "shop_orders")
     return run.result(changed)
 
@@ -89,7 +98,7 @@ FROM shop_orders o JOIN l ON l.id = o.id
 def update_return_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest valid status and latest non-NULL notes per existing return."""
     t, run = Tables(spark, data_dir), _Run(spark, "update_return_status")
-    changed, table = C.update_return_status(_reqs(t, "return_status"), t.order_returns)
+    changed, table = C.update_return_status(run.requests(t, "return_status"), t.order_returns)
     run.write(table, "order_returns")
     return run.result(changed)
 
@@ -114,7 +123,7 @@ FROM order_returns o JOIN l ON l.id = o.id
 def create_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """New products with their stock row; SKUs must be new ignoring case."""
     t, run = Tables(spark, data_dir), _Run(spark, "create_products")
-    res = run.result(C.create_products(_reqs(t, "product_create"), t.products), "decisions")
+    res = run.decisions(C.create_products(run.requests(t, "product_create"), t.products))
     products, stock = C.new_products_and_stock(res.filter(F.col("outcome") == "ok"), t.products, t.inventory)
     run.write(products, "new_products")
     run.write(stock, "new_inventory")
@@ -125,7 +134,7 @@ def create_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest accepted overwrite per product, NULLs included; SKU clashes rejected."""
     t, run = Tables(spark, data_dir), _Run(spark, "update_products")
-    changed, table = C.update_products(_reqs(t, "product_update"), t.products)
+    changed, table = C.update_products(run.requests(t, "product_update"), t.products)
     run.write(table, "products")
     return run.result(changed)
 
@@ -133,7 +142,7 @@ def update_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def set_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest quantity per product's stock rows; a NULL threshold keeps the old one."""
     t, run = Tables(spark, data_dir), _Run(spark, "set_stock")
-    changed, table = C.set_stock(_reqs(t, "stock_set"), t.inventory)
+    changed, table = C.set_stock(run.requests(t, "stock_set"), t.inventory)
     run.write(table, "inventory")
     return run.result(changed)
 
@@ -159,7 +168,7 @@ FROM inventory i JOIN l ON l.product_id = i.product_id
 def adjust_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjustments in seq order with a floor of zero at every step."""
     t, run = Tables(spark, data_dir), _Run(spark, "adjust_stock")
-    changed, table = C.adjust_stock(_reqs(t, "stock_adjust"), t.inventory)
+    changed, table = C.adjust_stock(run.requests(t, "stock_adjust"), t.inventory)
     run.write(table, "inventory")
     return run.result(changed)
 
@@ -167,7 +176,7 @@ def adjust_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock rows after all stock sets and adjustments, interleaved in seq order."""
     t, run = Tables(spark, data_dir), _Run(spark, "stock_after_changes")
-    changed, table = C.stock_after_changes(_reqs(t, "stock_set"), _reqs(t, "stock_adjust"), t.inventory)
+    changed, table = C.stock_after_changes(run.requests(t, "stock_set"), run.requests(t, "stock_adjust"), t.inventory)
     run.write(table, "inventory")
     return run.result(changed)
 
@@ -175,7 +184,7 @@ def stock_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff-entered returns: order and shopper must exist, need not match."""
     t, run = Tables(spark, data_dir), _Run(spark, "create_returns")
-    res = run.result(C.create_returns(_reqs(t, "return_create"), t.shop_orders, t.shoppers), "decisions")
+    res = run.decisions(C.create_returns(run.requests(t, "return_create"), t.shop_orders, t.shoppers))
     run.write(C.new_returns(res.filter(F.col("outcome") == "ok"), t.order_returns), "new_returns")
     run.write(_rejects(res).select("seq", "outcome"), "rejects")
     return res.select("seq", "outcome", "refund_amount")
@@ -184,7 +193,7 @@ def create_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopper return requests: the shopper must own the order."""
     t, run = Tables(spark, data_dir), _Run(spark, "request_returns")
-    res = run.result(C.request_returns(_reqs(t, "return_request"), t.shop_orders), "decisions")
+    res = run.decisions(C.request_returns(run.requests(t, "return_request"), t.shop_orders))
     run.write(C.new_returns(res.filter(F.col("outcome") == "ok"), t.order_returns), "new_returns")
     run.write(_rejects(res).select("seq", "outcome"), "rejects")
     return res.select("seq", "outcome", "reason", "refund_amount")
@@ -193,7 +202,7 @@ def request_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """New shoppers; emails must be new ignoring case."""
     t, run = Tables(spark, data_dir), _Run(spark, "add_customers")
-    res = run.result(C.add_customers(_reqs(t, "customer_add"), t.shoppers), "decisions")
+    res = run.result(C.add_customers(run.requests(t, "customer_add"), t.shoppers), "decisions")
     new = next_ids(res.filter(F.col("outcome") == "ok"), F.col("seq"), t.shoppers).select(
         "id", "name", "email", "phone", "address", F.col("ts").alias("created_at")
     )
@@ -205,7 +214,7 @@ def add_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopper updates by the staff form or the profile form."""
     t, run = Tables(spark, data_dir), _Run(spark, "update_customers")
-    changed, table = C.update_customers(_reqs(t, "customer_update"), t.shoppers)
+    changed, table = C.update_customers(run.requests(t, "customer_update"), t.shoppers)
     run.write(table, "shoppers")
     return run.result(changed)
 
@@ -213,7 +222,7 @@ def update_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_task_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task creates, full updates, status updates and deletes in seq order."""
     t, run = Tables(spark, data_dir), _Run(spark, "apply_task_changes")
-    changed, _new, table = C.apply_task_changes(_reqs(t, "task_change"), t.staff_tasks)
+    changed, _new, table = C.apply_task_changes(run.requests(t, "task_change"), t.staff_tasks)
     run.write(table, "staff_tasks")
     return run.result(changed)
 
@@ -222,7 +231,7 @@ def staff_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff table after all staff requests; the changed tasks and messages are written beside it."""
     t, run = Tables(spark, data_dir), _Run(spark, "staff_after_changes")
     staff, tasks, messages = C.staff_after_changes(
-        _reqs(t, "staff_change"), t.staff, t.staff_tasks, t.assistant_messages
+        run.requests(t, "staff_change"), t.staff, t.staff_tasks, t.assistant_messages
     )
     run.write(tasks, "staff_tasks")
     run.write(messages, "assistant_messages")
@@ -233,35 +242,35 @@ def apply_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff adds and deletes; a task creator cannot be deleted."""
     t, run = Tables(spark, data_dir), _Run(spark, "apply_staff_changes")
     return run.result(
-        C.apply_staff_changes(_reqs(t, "staff_change"), t.staff, t.staff_tasks, t.assistant_messages)
+        C.apply_staff_changes(run.requests(t, "staff_change"), t.staff, t.staff_tasks, t.assistant_messages)
     )
 
 
 def apply_wishlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wishlist adds and removes per (shopper, product)."""
     t, run = Tables(spark, data_dir), _Run(spark, "apply_wishlist_changes")
-    return run.result(C.apply_wishlist_changes(_reqs(t, "wishlist"), t.saved_products))
+    return run.result(C.apply_wishlist_changes(run.requests(t, "wishlist"), t.saved_products))
 
 
 def apply_cart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart adds, sets, removes and clears per (shopper, product)."""
     t, run = Tables(spark, data_dir), _Run(spark, "apply_cart_changes")
-    return run.result(C.apply_cart_changes(_reqs(t, "cart"), t.saved_products))
+    return run.result(C.apply_cart_changes(run.requests(t, "cart"), t.saved_products))
 
 
 def saved_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carts and wishlists after all their requests: the whole new saved_products table."""
     t, run = Tables(spark, data_dir), _Run(spark, "saved_after_changes")
-    carts = C.carts_after_changes(_reqs(t, "cart"), t.saved_products, blank=1)
-    wishlists = C.wishlists_after_changes(_reqs(t, "wishlist"), t.saved_products)
+    carts = C.carts_after_changes(run.requests(t, "cart"), t.saved_products, blank=1)
+    wishlists = C.wishlists_after_changes(run.requests(t, "wishlist"), t.saved_products)
     saved = run.result(carts.unionByName(wishlists), "saved_products")
     return saved.select("list", "customer_id", "product_id", "quantity", "created_at")
 
 
 def check_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checkout request judged alone against stored carts and stock."""
-    t = Tables(spark, data_dir)
-    return K.check_carts(_reqs(t, "checkout"), t.saved_products, t.inventory)
+    t, run = Tables(spark, data_dir), _Run(spark, "check_carts")
+    return K.check_carts(run.requests(t, "checkout"), t.saved_products, t.inventory)
 
 
 CHECK_CARTS_SQL = """
@@ -314,22 +323,22 @@ def _checkout(run: _Run, t: Tables, reqs: DataFrame, saved: DataFrame) -> DataFr
 def checkout_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checkout requests in seq order against stored carts and stock."""
     t, run = Tables(spark, data_dir), _Run(spark, "checkout_run")
-    return _checkout(run, t, _reqs(t, "checkout"), t.saved_products)
+    return _checkout(run, t, run.requests(t, "checkout"), t.saved_products)
 
 
 def cart_then_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cart changes first, then all checkouts against the resulting carts."""
     t, run = Tables(spark, data_dir), _Run(spark, "cart_then_checkout")
-    carts = C.carts_after_changes(_reqs(t, "cart"), t.saved_products)
+    carts = C.carts_after_changes(run.requests(t, "cart"), t.saved_products)
     wishlists = t.saved_products.filter(F.col("list") != "cart")
     saved = spark.read.parquet(run.write(carts.unionByName(wishlists), "saved_after_cart_changes"))
-    return _checkout(run, t, _reqs(t, "checkout"), saved)
+    return _checkout(run, t, run.requests(t, "checkout"), saved)
 
 
 def append_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store chat turns; a turn without a conversation opens one."""
     t, run = Tables(spark, data_dir), _Run(spark, "append_messages")
-    res = run.result(C.append_messages(_reqs(t, "chat"), t.assistant_messages), "decisions")
+    res = run.result(C.append_messages(run.requests(t, "chat"), t.assistant_messages), "decisions")
     run.write(C.new_turns(res, t.assistant_messages).drop("seq"), "new_messages")
     return res.select("seq", "request_id", "outcome", "title")
 
@@ -337,7 +346,7 @@ def append_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete conversations where id, channel and owner all match."""
     t, run = Tables(spark, data_dir), _Run(spark, "delete_conversations")
-    result, remaining = C.delete_conversations(_reqs(t, "conversation_delete"), t.assistant_messages)
+    result, remaining = C.delete_conversations(run.requests(t, "conversation_delete"), t.assistant_messages)
     res = run.result(result)
     run.write(remaining, "assistant_messages")
     return res
@@ -347,7 +356,7 @@ def delete_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product deletes: blocked if ever ordered, else removed with stock and saved rows."""
     t, run = Tables(spark, data_dir), _Run(spark, "delete_products")
     result, tables = C.delete_products(
-        _reqs(t, "product_delete"), t.products, t.inventory, t.order_lines, t.saved_products
+        run.requests(t, "product_delete"), t.products, t.inventory, t.order_lines, t.saved_products
     )
     res = run.result(result)
     for name, df in tables.items():
@@ -377,14 +386,14 @@ FROM d
 
 def resolve_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login identifiers found in shopper and staff requests, resolved to accounts."""
-    t = Tables(spark, data_dir)
+    t, run = Tables(spark, data_dir), _Run(spark, "resolve_accounts")
     parts = []
     for kind, who, fields in (
         ("customer_add", "shopper", ("email", "name")),
         ("customer_update", "shopper", ("email", "name", "id")),
         ("staff_change", "staff", ("email", "name", "id")),
     ):
-        r = _reqs(t, kind)
+        r = run.requests(t, kind)
         parts.append(
             r.select(F.lit(who).alias("kind"), F.explode(F.array(*[F.col(f).cast("string") for f in fields]))
                      .alias("identifier"))

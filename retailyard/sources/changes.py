@@ -264,14 +264,17 @@ def fits_tables(kind: str) -> Column:
     return reduce(Column.__and__, [F.coalesce(c, F.lit(True)) for c in checks], F.lit(True))
 
 
-def requests(feed: DataFrame, kind: str) -> DataFrame:
-    """Valid requests of one kind as typed columns: seq, ts, then the kind's fields.
-
-    A request with a value that no stored column can hold (``fits_tables``) is left
-    out, so that it can't stop the others.
+def checked_requests(feed: DataFrame, kind: str) -> DataFrame:
+    """Valid requests of one kind as typed columns: seq, ts, the kind's fields, and ``fits``,
+    whether the stored columns can hold the values (``fits_tables``).
 
     The kind filter is applied to the raw feed, so it reaches the Parquet scan
     and only that kind's rows are parsed.
     """
     checked = triage(feed.filter(F.col("kind") == kind), kinds=[kind])
-    return parse_kind(checked.filter("valid"), kind).filter(fits_tables(kind))
+    return parse_kind(checked.filter("valid"), kind).withColumn("fits", fits_tables(kind))
+
+
+def requests(feed: DataFrame, kind: str) -> DataFrame:
+    """Valid requests of one kind whose values the stored columns can hold: seq, ts, then the kind's fields."""
+    return checked_requests(feed, kind).filter("fits").drop("fits")
