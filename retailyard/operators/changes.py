@@ -237,7 +237,11 @@ def update_products(reqs: DataFrame, products: DataFrame) -> tuple[DataFrame, Da
         known, F.col("sku"), F.col("_known") & F.col("sku").isNotNull(),
         products.select(F.col("sku").alias("_hk"), F.col("id").alias("_hid")),
     )
-    accepted = claimed.filter("_claim_ok")
+    return overwrite_products(claimed.filter("_claim_ok"), products)
+
+
+def overwrite_products(accepted: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Products after accepted updates: (changed rows, full new table)."""
     fields = ["name", "sku", "description", "price", "category"]
     latest = accepted.groupBy(F.col("id").alias("_id")).agg(
         F.max_by(F.struct(*fields), "seq").alias("_new")
@@ -460,7 +464,12 @@ def update_customers(reqs: DataFrame, shoppers: DataFrame) -> tuple[DataFrame, D
         shoppers.select(F.col("email").alias("_hk"), F.col("id").alias("_hid")),
     )
     # The profile form keeps the email, and a NULL email claims nothing: both always apply.
-    accepted = claimed.filter(F.col("_claim_ok") | ~is_staff | F.col("email").isNull()).withColumn("_staff", is_staff)
+    return overwrite_customers(claimed.filter(F.col("_claim_ok") | ~is_staff | F.col("email").isNull()), shoppers)
+
+
+def overwrite_customers(accepted: DataFrame, shoppers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shoppers after accepted updates: (changed rows, full new table)."""
+    accepted = accepted.withColumn("_staff", F.coalesce(F.col("form"), F.lit("staff")) != "self")
 
     def blank(c: str) -> Column:
         return F.when(F.col("_staff"), F.col(c)).otherwise(F.nullif(F.col(c), F.lit("")))
@@ -584,20 +593,22 @@ def apply_staff_changes(reqs: DataFrame, staff: DataFrame, tasks: DataFrame, mes
 
 
 def staff_after_changes(
-    reqs: DataFrame, staff: DataFrame, tasks: DataFrame, messages: DataFrame
+    reqs: DataFrame, staff: DataFrame, tasks: DataFrame, messages: DataFrame, gone: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The staff, task and message tables after all staff requests in seq order.
 
     A stored member goes with the first request that deletes them, unless they created
     a task; their tasks become unassigned and their conversations disappear. An email
     is free once every stored member who has it, in any case, is gone; the first add
-    after that takes it for good, as new members can't be deleted.
+    after that takes it for good, as new members can't be deleted. ``gone`` (id, gone_at)
+    names the deleted members where that is already known.
     """
-    creators = tasks.select(F.col("created_by").alias("id"))
-    gone = (
-        reqs.filter("op = 'delete'").join(staff.select("id"), "id", "left_semi").join(creators, "id", "left_anti")
-        .groupBy("id").agg(F.min("seq").alias("gone_at"))
-    )
+    if gone is None:
+        creators = tasks.select(F.col("created_by").alias("id"))
+        gone = (
+            reqs.filter("op = 'delete'").join(staff.select("id"), "id", "left_semi").join(creators, "id", "left_anti")
+            .groupBy("id").agg(F.min("seq").alias("gone_at"))
+        )
     # An email that a remaining member holds is never free.
     freed = staff.join(gone, "id", "left").groupBy(F.lower("email").alias("key")).agg(
         F.max(F.coalesce("gone_at", F.lit((1 << 63) - 1))).alias("free_from")

@@ -9,6 +9,8 @@ per-row result as read back from the written result table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from retailyard.operators import accounts
 from retailyard.operators import changes as C
 from retailyard.operators import checkout as K
 from retailyard.operators.ranking import next_ids
+from retailyard.operators.snapshot import Snapshot, parsed_feed
 from retailyard.operators.views import resolve_accounts as resolve
+from retailyard.schema import ENTITY_TABLES, TABLES
 from retailyard.sources.changes import checked_requests
 from retailyard.sources.tables import Tables
 from retailyard.workspace import ensure_checkpoint_dir, new_output_dir
@@ -402,6 +406,25 @@ def resolve_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve(ids, t.staff, t.shoppers)
 
 
+def next_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored tables after the whole change feed, all kinds applied one at a time in seq order.
+
+    Writes the next snapshot of every table and returns one row for each: its name, path,
+    and number of rows before and after.
+    """
+    t, run = Tables(spark, data_dir), _Run(spark, "next_snapshot")
+    ensure_checkpoint_dir(spark)
+    stored = {name: t[name] for name in ENTITY_TABLES}
+    counts = []
+    for name, table in Snapshot(parsed_feed(t.change_requests), stored).tables().items():
+        columns = [F.col(f.name).cast(f.dataType) for f in TABLES[name].schema.fields]
+        path = run.write(table.select(*columns), f"{name}.parquet")
+        counts.append(stored[name].agg(F.count(F.lit(1)).alias("rows_before")).join(
+            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_after"))
+        ).select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows_before", "rows_after"))
+    return run.result(reduce(DataFrame.unionByName, counts))
+
+
 def merge_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with the same email merged into the oldest one, which takes over all they own.
 
