@@ -289,3 +289,23 @@ def money_audit(orders: DataFrame, lines: DataFrame, returns: DataFrame) -> Data
         .withColumn("over_refunded", F.col("refunded") > F.col("total"))
         .filter("wrong_total or over_refunded")
     )
+
+
+def returning_shoppers(orders: DataFrame, as_of) -> DataFrame:
+    """first_month, months_later, new_shoppers, returned, revenue: how many of the shoppers who
+    first ordered in a month ordered again in each later one up to ``as_of``, and for how much."""
+    counted = not_cancelled(orders).where(F.col("created_at") <= _ts(as_of))
+    month = F.trunc("created_at", "month")
+    months = counted.groupBy("customer_id", month.alias("month")).agg(F.sum("total").alias("revenue"))
+    firsts = months.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+    later = F.months_between("month", "first_month").cast("int").alias("months_later")
+    active = months.join(firsts, "customer_id").groupBy("first_month", later).agg(
+        F.count(F.lit(1)).alias("returned"), F.sum("revenue").alias("revenue")
+    )
+    span = F.months_between(F.trunc(_ts(as_of), "month"), "first_month").cast("int")
+    cohorts = firsts.groupBy("first_month").agg(F.count(F.lit(1)).alias("new_shoppers"))
+    grid = cohorts.select("first_month", "new_shoppers", F.explode(F.sequence(F.lit(0), span)).alias("months_later"))
+    return grid.join(active, ["first_month", "months_later"], "left").select(
+        "first_month", "months_later", "new_shoppers", F.coalesce("returned", F.lit(0)).alias("returned"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+    )

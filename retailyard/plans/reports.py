@@ -262,3 +262,22 @@ FROM (SELECT o.id, o.order_number, o.total,
       FROM shop_orders o)
 WHERE total <> lines_total OR refunded > total
 """
+
+
+def returning_shoppers(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """How many new shoppers of each month came back in each later month."""
+    return R.returning_shoppers(Tables(spark, data_dir).shop_orders, as_of)
+
+
+RETURNING_SHOPPERS_SQL = f"""
+WITH o AS (SELECT customer_id, CAST(date_trunc('month', created_at) AS DATE) AS month, total FROM shop_orders
+           WHERE status <> 'cancelled' AND created_at <= TIMESTAMP '{SNAPSHOT_AS_OF}'),
+f AS (SELECT customer_id, MIN(month) AS first_month FROM o GROUP BY 1),
+g AS (SELECT first_month, COUNT(*) AS new_shoppers,
+             unnest(range(0, date_diff('month', first_month, DATE '{SNAPSHOT_AS_OF[:10]}') + 1)) AS months_later FROM f GROUP BY 1)
+SELECT g.first_month, CAST(g.months_later AS INTEGER) AS months_later, g.new_shoppers, COUNT(DISTINCT o.customer_id) AS returned,
+       COALESCE(SUM(o.total), 0) AS revenue
+FROM g LEFT JOIN (SELECT o.*, f.first_month FROM o JOIN f USING (customer_id)) o
+  ON o.first_month = g.first_month AND date_diff('month', o.first_month, o.month) = g.months_later
+GROUP BY 1, 2, 3
+"""

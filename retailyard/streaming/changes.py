@@ -3,7 +3,9 @@ typed valid requests per kind plus a quarantine of rejects, in one table
 partitioned by kind.
 
 A seq that an earlier micro-batch stored is dropped, however long ago that was, so
-neither late requests nor late copies make a difference. Each micro-batch is written
+neither late requests nor late copies make a difference. Stored seqs lie in folders by
+range; a micro-batch reads those of its own ranges, so its cost stays the same as the
+history grows. Each micro-batch is written
 with ``foreachBatch`` into folders keyed by the batch id and overwritten on replay, so
 a restart after a failure repeats no rows and loses none.
 """
@@ -17,6 +19,25 @@ from retailyard.schema import FEEDS
 from retailyard.sources.changes import KIND_FIELDS, parse_kind_columns, triage
 
 
+#: Seqs for which one folder keeps what was seen.
+SEEN_RANGE = 1 << 22
+
+
+def _unseen(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Rows of a micro-batch whose seq no earlier one stored; their seqs are stored too."""
+    spark, part = batch.sparkSession, F.floor(F.col("seq") / SEEN_RANGE)
+    # Seqs are handed out in order, so a micro-batch lies in few ranges.
+    ranges = sorted(r.part for r in batch.select(part.alias("part")).distinct().collect())
+    folders = [f"{out}/seen/range={r}" for r in ranges]
+    for folder in folders:  # an empty first part, so that there is something to read
+        spark.createDataFrame([], "seq long").write.mode("ignore").parquet(f"{folder}/batch=-1")
+    earlier = spark.read.option("basePath", f"{out}/seen").parquet(*folders).where(F.col("batch") < batch_id).select("seq")
+    new = batch.join(earlier, "seq", "left_anti")
+    for r, folder in zip(ranges, folders, strict=True):
+        new.where(part == r).select("seq").distinct().write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    return new
+
+
 def typed_requests(spark: SparkSession, out: str, kind: str) -> DataFrame:
     """Valid requests of one kind written by ``triage_stream``, as typed columns."""
     rows = spark.read.parquet(f"{out}/requests").filter((F.col("kind") == kind) & F.col("valid"))
@@ -36,8 +57,6 @@ def triage_stream(
     reader = spark.readStream.schema(FEEDS["change_requests"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # An empty first part, so that the first micro-batch finds the folder too.
-    spark.createDataFrame([], "seq long").write.mode("ignore").parquet(f"{out}/seen/batch=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # One write per micro-batch: every row keeps its verdict; rejects keep
@@ -45,10 +64,7 @@ def triage_stream(
         # column named after their kind. Replays overwrite the same folder.
         if batch.isEmpty():
             return
-        earlier = batch.sparkSession.read.parquet(f"{out}/seen").where(F.col("batch") < batch_id).select("seq")
-        new = batch.join(earlier, "seq", "left_anti")
-        new.select("seq").distinct().write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
-        checked = triage(new)
+        checked = triage(_unseen(batch, batch_id, out))
         valid = F.col("valid")
         typed = [
             F.when(valid & (F.col("kind") == kind), F.struct(*parse_kind_columns(kind))).alias(kind)

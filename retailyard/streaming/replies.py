@@ -141,8 +141,12 @@ def store_turns(log: DataFrame, out: str, keep_days: int = 30, available_now: bo
 
 
 def stored_turns(spark: SparkSession, out: str) -> DataFrame:
-    """request_id, content, token_count: the latest version of each turn that ``store_turns`` wrote."""
-    latest = spark.read.parquet(f"{out}/turns").groupBy("request_id").agg(
-        F.max_by(F.struct("content", "token_count"), "batch").alias("turn")
+    """request_id, content, token_count: the fullest version of each turn that ``store_turns`` wrote.
+
+    A line that is delivered again after its reply's other lines are no longer read makes a
+    version of that line alone; it never replaces the whole turn.
+    """
+    fullest = spark.read.parquet(f"{out}/turns").groupBy("request_id").agg(
+        F.max_by(F.struct("content", "token_count"), F.struct("token_count", "batch")).alias("turn")
     )
-    return latest.select("request_id", "turn.*")
+    return fullest.select("request_id", "turn.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 import tempfile
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 from retailyard.functions.text import strip_think_blocks
 from retailyard.plans import streams
+from retailyard.schema import FEEDS
 from retailyard.sources.replies import completed_replies
 from retailyard.sources.tables import load_table
+from retailyard.streaming import changes
 from retailyard.streaming import replies as RS
 from retailyard.streaming.changes import triage_stream
 from retailyard.streaming.replies import visible_text
 from tests.conftest import sf_dir
+from tests.shop import START
 
 
 def _rows(df, cols):
@@ -61,6 +65,30 @@ def test_turns_independent_of_batches_and_restart(spark, order):
     assert _rows(turns, cols) == _rows(one, cols)
 
 
+def test_a_line_repeated_much_later_changes_nothing(spark):
+    # A made-up reply; without days to keep lines, earlier ones are forgotten at once.
+    line = lambda text, done: json.dumps({"message": {"role": "assistant", "content": text}, "done": done})
+    rows = [(1, 0, START, line("Hello ", False)), (1, 1, START, line("there", True))]
+    log, out = tempfile.mkdtemp(prefix="retailyard-log-"), tempfile.mkdtemp(prefix="retailyard-sink-")
+    for part in (rows, rows[1:]):
+        spark.createDataFrame(part, FEEDS["reply_log"]).coalesce(1).write.mode("append").parquet(log)
+        RS.store_turns(RS.read_log_stream(spark, log), out).awaitTermination()
+        lines = spark.read.parquet(f"{out}/lines")
+        assert [tuple(r) for r in RS.stored_turns(spark, out).collect()] == [(1, "Hello there", 2)]
+        aged = lines.withColumn("landed", F.date_sub("landed", 40)).checkpoint()
+        aged.write.mode("overwrite").partitionBy("batch").parquet(f"{out}/lines")
+
+
+def test_copies_are_known_over_all_ranges(spark, monkeypatch):
+    monkeypatch.setattr(changes, "SEEN_RANGE", 100)
+    folder = _split(sf_dir("0.001"), "change_requests", 3, [("seq", "ascending")])
+    shutil.copy(os.path.join(folder, "part-000.parquet"), os.path.join(folder, "part-009.parquet"))
+    out = tempfile.mkdtemp(prefix="retailyard-triage-")
+    triage_stream(spark, folder, out, files_per_trigger=1).awaitTermination()
+    cols = ["seq", "kind", "valid", "reason"]
+    assert _rows(spark.read.parquet(f"{out}/requests"), cols) == _rows(streams.change_triage_batch(spark, sf_dir("0.001")), cols)
+
+
 def _shown(tokens):
     held, inside, out = "", False, []
     for i, token in enumerate(tokens):
