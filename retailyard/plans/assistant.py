@@ -13,6 +13,7 @@ from retailyard.operators import assistant as A
 from retailyard.operators import changes as C
 from retailyard.operators.inference import client_from_settings, generate, prompt_messages
 from retailyard.operators.ranking import next_ids
+from retailyard.operators.recommend import affordable
 from retailyard.plans import SNAPSHOT_AS_OF
 from retailyard.plans.changes import _Run
 from retailyard.sources.changes import requests
@@ -92,11 +93,17 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, product_id, price FROM r WHERE
 """
 
 
+def _catalog(t: Tables, chats: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Products to recommend from for each shop request, and the same as text."""
+    budgets = A.extract_budget(chats)
+    candidates = A.advice_candidates(chats, budgets, t.products, t.inventory, max_rows=max_rows)
+    return candidates, A.catalog_context(budgets, candidates, affordable(budgets, t.products, t.inventory))
+
+
 def catalog_context(spark: SparkSession, data_dir: str, max_rows: int = 200) -> DataFrame:
-    """Candidate list text per shop request."""
+    """For each shop request, the products that fit its message and budget as text."""
     t = Tables(spark, data_dir)
-    budgets = A.extract_budget(_chats(t, "shop"))
-    return A.catalog_context(budgets, A.budget_candidates(budgets, t.products, t.inventory, max_rows))
+    return _catalog(t, _chats(t, "shop"), max_rows)[1]
 
 
 def conversation_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +217,7 @@ def _chat_requests(t: Tables, chats: DataFrame, as_of, max_rows: int) -> DataFra
         A.context_blocks(t, as_of, max_rows),
     ).select(F.col("id").alias("request_id"), F.col("grounding").alias("context"))
     shop = chats.filter(F.col("channel") == "shop")
-    budgets = A.extract_budget(shop)
-    catalog = A.catalog_context(budgets, A.budget_candidates(budgets, t.products, t.inventory, max_rows))
+    catalog = _catalog(t, shop, max_rows)[1]
     return A.chat_requests(staff, history, grounding, A.STAFF_INSTRUCTIONS).unionByName(
         A.chat_requests(shop, history, catalog, A.SHOPPER_INSTRUCTIONS)
     )
@@ -308,8 +314,8 @@ def shopper_advice_job(
     decisions, turns = _accepted_turns(run, t, chats)
     accepted = chats.join(decisions.filter(F.col("outcome") != "not_owner").select("seq"), "seq")
     budgets = A.extract_budget(accepted)
-    cands = run.result(A.budget_candidates(budgets, t.products, t.inventory, max_rows), "candidates")
-    catalog = A.catalog_context(budgets, cands)
+    cands = run.result(_catalog(t, accepted, max_rows)[0], "candidates")
+    catalog = A.catalog_context(budgets, cands, affordable(budgets, t.products, t.inventory))
     history = A.owned_history(t.assistant_messages)
     reqs = A.chat_requests(accepted, history, catalog, A.SHOPPER_INSTRUCTIONS)
     raw = run.result(generate(reqs, factory), "raw_replies")
