@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailyard.llm.language import language_vectors, predicted_language
@@ -15,51 +15,67 @@ from retailyard.llm.tokens import token_lengths
 from retailyard.workspace import new_output_dir
 
 
+def _whole(docs: DataFrame) -> Column:
+    """All columns of the documents as one, ``doc``, so that no name can clash with others."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+
+
+def _unpacked(rows: DataFrame, **changed: Column) -> DataFrame:
+    """The documents in the column ``doc``, with some of their columns changed."""
+    return rows.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in rows.select("doc.*").columns])
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter; fill in the language where it is missing (``und`` if none is known)."""
+    """Drop documents without a letter; fill in the language where it is missing (``und`` if none is known).
+
+    Null and empty texts have no letter. Repeated rows and all other columns stay as they are.
+    """
     guess = predicted_language(*language_vectors(docs))
     kept = docs.where(F.col("text").rlike(r"\p{L}"))
-    kept = kept.select(F.struct(*docs.columns).alias("doc"), guess["lang_pred"].alias("found"))
-    return kept.select("doc.*", "found").withColumn("lang", F.coalesce("lang", "found")).select(*docs.columns)
+    kept = kept.select(_whole(docs), guess["lang_pred"].alias("found"))
+    return _unpacked(kept, lang=F.coalesce("doc.lang", "found"))
 
 
-def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_key`` of their own, as ids may repeat or be missing.
+def with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(key, doc): each row under a key of its own, as ids may repeat or be missing.
 
     They are written, since keys given while reading could differ the next time.
     """
-    path = new_output_dir(spark, "corpus/row_keys")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    path = new_output_dir(spark, "corpus/keys")
+    docs.select(F.monotonically_increasing_id().alias("key"), _whole(docs)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep one row: one with the smallest id, if any has an id."""
-    keyed = with_row_keys(spark, docs)
-    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3)
-    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    extra = keyed.select("row_key").join(first.select("first.row_key"), "row_key", "left_anti")
-    return keyed.join(extra, "row_key", "left_anti").select(*docs.columns)
+    """Of each group of near duplicates, keep one row: one with the smallest id, if any has an id.
+
+    Texts without words, null ones included, are one group. Repeated rows count as duplicates.
+    """
+    keyed = with_keys(spark, docs)
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"), shingle_words=3)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("doc_id"), F.col("key").alias("key"))
+    ranked = keyed.select("key", order.alias("order")).join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key")
+    first = ranked.groupBy("component_id").agg(F.min("order").alias("first")).select("first.key")
+    extra = keyed.select("key").join(first, "key", "left_anti")
+    return _unpacked(keyed.join(extra, "key", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    keyed = with_row_keys(spark, docs)
-    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
-    leaks = benchmark_leaks(texts, read(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item. Null and empty texts hold none; repeated rows share their fate."""
+    keyed = with_keys(spark, docs)
+    texts = keyed.select(F.col("key").alias("doc_id"), "doc.text")
+    leaks = benchmark_leaks(texts, read(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("key")).distinct()
+    return _unpacked(keyed.join(leaks, "key", "left_anti"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind; n_chars follows the new text."""
+    """Replace personal data by its kind; n_chars follows the new text. Null texts and all other columns stay."""
     clean = docs.withColumn("text", redacted(*learn_trees(docs)))
-    return clean.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars")).select(*docs.columns)
+    return clean.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into padded training batches."""
+    """Deal the documents into padded training batches; rows without an id or text are dealt too."""
     return pack(token_lengths(docs))
 
 

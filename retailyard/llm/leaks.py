@@ -92,6 +92,11 @@ class ItemIndex:
             hit = known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
             for start, s in zip(at[hit].tolist(), shingles[hit].tolist(), strict=True):
                 windows.update((size, max(0, start - offset), n) for n, offset in set(self.places[size, s]))
+        # Words put in or left out move the later hits; the best window may lie in between.
+        ordered = sorted((size, n, start) for size, start, n in windows)
+        for (size, n, start), (*same, after) in zip(ordered, ordered[1:]):
+            if same == [size, n] and after - start <= n // 4:
+                windows.update((size, between, n) for between in range(start + 1, after))
         found: dict[int, tuple[int, float]] = {}
         for size, start, n in sorted(windows):
             shingles = _shingles(ids[start : start + n], size)

@@ -25,6 +25,23 @@ BASE_PHRASES = {
 }
 #: Further notices, reported by label only.
 MORE_PHRASES = {
+    "mit license": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "apache license 2 0": "apache-2",
+    "apache 2 0 license": "apache-2",
+    "licensed under the apache license": "apache-2",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "cc by 4 0": "cc-by",
+    "cc by 3 0": "cc-by",
+    "creative commons attribution 4 0": "cc-by",
+    "creative commons attribution 3 0": "cc-by",
+    "creative commons attribution license": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",

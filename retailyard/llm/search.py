@@ -32,14 +32,18 @@ def _matrix(vectors: list, width: int) -> np.ndarray:
     return out
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact integer products of all rows; through floats, which are fast, while they are exact."""
+def _alike(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both with the same width, and as floats, which are fast, if their products stay exact."""
     width = max(a.shape[1], b.shape[1])
     a, b = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (a, b))
     largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * width
-    if largest < 2**53:
-        return (a.astype(np.float64) @ b.astype(np.float64).T).astype(np.int64)
-    return a @ b.T
+    return (a.astype(np.float64), b.astype(np.float64)) if largest < 2**53 else (a, b)
+
+
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact integer products of all rows."""
+    a, b = _alike(a, b)
+    return (a @ b.T).astype(np.int64)
 
 
 def _norms(m: np.ndarray) -> np.ndarray:
@@ -96,6 +100,7 @@ def _compare(k: int, pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             bounds, lengths, norms = np.frombuffer(row.q_bound), _norms(queries), _norms(matrix)
             units = matrix / np.maximum(norms, 1e-9)[:, None]
             cosines = np.where(bounds > 0, bounds / np.maximum(lengths * norms.max(), 1e-9), 0)
+            exact_queries, exact_rows = _alike(queries, matrix)
             out = []
             for q in np.flatnonzero(cosines <= 1 + 1e-9):
                 t = min(1.0, cosines[q])
@@ -112,7 +117,7 @@ def _compare(k: int, pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     keep &= norms * lengths[q] >= bounds[q] * (1 - 1e-9)
                 rest = np.flatnonzero(keep)
                 if len(rest):
-                    scores = _products(queries[q : q + 1], matrix[rest])[0]
+                    scores = (exact_rows[rest] @ exact_queries[q]).astype(np.int64)
                     best = _best(scores, ids[rest], k)
                     out.append(pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[rest][best], "score": scores[best]}))
             if out:
@@ -124,14 +129,17 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has vec_id and vector, an array of whole numbers; ``is_query`` marks
     the queries among them. Equal scores go to the smaller vec_id. Rows with a null id
-    or vector take no part; a shorter vector counts as filled up with zeros. Every
+    or vector take no part; of rows with the same id, the one with the smallest vector does.
+    A shorter vector counts as filled up with zeros. Every
     block of queries meets every bucket long enough for one of them; buckets have a
     bounded number of rows, so equal vectors or lengths don't pile up in one task.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = vectors.where("vec_id is not null and vector is not null").select(
-        "vec_id", "vector", F.sqrt(squares).alias("norm"), is_query.alias("is_query")
+    usable = (
+        vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector", is_query.alias("is_query"))
+        .groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("is_query").alias("is_query"))
+        .select("vec_id", "vector", F.sqrt(squares).alias("norm"), "is_query")
     )
     longest = usable.orderBy(F.desc("norm"), "vec_id").limit(BUCKET_ROWS).select("vec_id", "vector").collect()
     sample = None

@@ -42,3 +42,12 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
 def test_documents_stay_when_no_language_is_known(spark, tmp_path):
     docs = spark.createDataFrame([(1, "some words", None, "s", 1), (2, "12 !", None, "s", 1), (3, None, None, "s", 1)], SCHEMA)
     assert [(r.doc_id, r.lang) for r in corpus_pipeline.keep_languages(spark, docs, str(tmp_path)).collect()] == [(1, "und")]
+
+
+def test_other_columns_keep_their_values_whatever_their_names(spark, tmp_path):
+    names = ["found", "row_key", "key", "doc", "component_id", "a.b"]
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "some words here", None, "s", 15, *names)], SCHEMA + "".join(f", `{n}` string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert [tuple(r)[5:] for r in docs.collect()] == [tuple(names)] and docs.columns[5:] == names

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from retailyard.llm import language, leaks, licences, packing, personal_data, search, simhash, tokens, toxicity
 
@@ -222,3 +223,41 @@ def test_search_equals_all_products(spark, spread):
         order = [i for i in np.lexsort((np.arange(300), -scores)).tolist() if i != q][:5]
         assert got[q] == [(i, int(scores[i])) for i in order]
     assert search.top_products(table.limit(0), table["vec_id"] % 10 == 0).count() == 0
+
+
+def test_standard_notices_get_their_licence(spark):
+    notices = {
+        "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Licensed under the Apache License, Version 2.0": "apache-2", "Apache License 2.0": "apache-2", "CC BY 4.0": "cc-by",
+        "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc", "Creative Commons Attribution 4.0": "cc-by",
+        "Redistribution and use in source and binary forms, with or without modification": "bsd", "submit licenses": "",
+    }
+    rows = licences.scan_licences(docs(spark, *notices)).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(notices.values()))
+
+
+def test_leaks_with_a_few_words_put_in_or_left_out_are_found(spark):
+    rng = random.Random(4)
+    items = {i: [f"w{rng.randint(0, 400)}" for _ in range(60)] for i in range(20)}
+    texts = []
+    for words in items.values():
+        other = list(words)
+        at = rng.randint(5, 50)
+        other[at : at + rng.randint(0, 2)] = [f"new{at}"] * rng.randint(0, 2)
+        texts.append(" ".join(["before"] * rng.randint(0, 9) + other + ["after"] * 5))
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    found = leaks.benchmark_leaks(docs(spark, *texts), table).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in items}
+    assert all(0.8 <= r.similarity <= 1 for r in found)
+
+
+def test_search_counts_each_id_once(spark):
+    rows = [(0, [2, 1]), (1, [3, 3]), (2, [1, 0])] * 2
+    got = search.top_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") == 0).collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 9), (0, 2, 2, 2)]
+
+
+def test_neighbours_take_whole_steps_and_leave_out_odd_vectors(spark, tmp_path):
+    vectors = [[0.5, -0.001], [1.0, 0.0], [float("nan"), 1.0], [float("inf"), 1.0], [None, 1.0], None]
+    spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert [tuple(r) for r in search.embedding_neighbours(spark, str(tmp_path)).collect()] == [(0, 1, 1, 128 * 256)]
