@@ -193,7 +193,9 @@ def top_products(lines: DataFrame, products: DataFrame, orders: DataFrame, k: in
 def recent_orders(orders: DataFrame, shoppers: DataFrame, k: int = 8) -> DataFrame:
     s = shoppers.select(F.col("id").alias("_cid"), F.col("name").alias("customer_name"))
     order = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
-    top = orders.join(s, orders["customer_id"] == s["_cid"], "inner").orderBy(*order).limit(k)
+    # Only the ids of the shoppers meet all orders; the names are looked up for the newest.
+    known = orders.join(s.select("_cid"), orders["customer_id"] == F.col("_cid"), "left_semi").orderBy(*order).limit(k)
+    top = known.join(s, known["customer_id"] == s["_cid"])
     w = Window.orderBy(*order)
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "id", "order_number", "customer_name",
