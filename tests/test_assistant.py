@@ -117,7 +117,8 @@ def test_context_blocks_report_true_counts(spark):
     blocks = {r.topic: r for r in A.context_blocks(t, "2026-12-31 12:00:00", max_rows=5).collect()}
     assert set(blocks) == {"tasks", "orders", "inventory", "customers", "returns", "products", "summary"}
     assert blocks["customers"].row_count == t.shoppers.count()
-    assert len(blocks["customers"].text.split("\n")) == 6
+    lines = blocks["customers"].text.split("\n")
+    assert lines[1] == f"First 5 of {blocks['customers'].row_count}:" and len(lines[2:]) == 5
 
 
 def test_one_failed_call_affects_only_its_request(spark):
