@@ -9,8 +9,9 @@ Order status filters become semi-joins that carry only order ids.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailyard.operators.ranking import top_per_group, with_positions
@@ -273,6 +274,58 @@ def reorder_plan(
     )
 
 
+def forecast_demand(
+    products: DataFrame, lines: DataFrame, orders: DataFrame, cutoff, days: int = 30,
+    spans: Sequence[int] = (3, 6, 12, 24), trials: int = 3,
+) -> DataFrame:
+    """Units of each product expected in the ``days`` days from ``cutoff`` on.
+
+    A product's forecast is the median of its sales over the latest periods of ``days``
+    days, counted from its first sale: bulk orders, which don't come back every month,
+    hardly move it. How many periods to look back is learned: the span is taken that
+    would have forecast the last ``trials`` periods with the least total error.
+    """
+    age = F.unix_timestamp(_ts(cutoff)) - F.unix_timestamp("created_at")
+    # Period 1 ends at the cutoff; an order made exactly ``days`` days before still belongs to it.
+    period = F.greatest(F.ceil(age / (days * 86400)), F.lit(1)).cast("int")
+    past = orders.filter((F.col("created_at") < _ts(cutoff)) & (F.col("status") != "cancelled")).select(
+        F.col("id").alias("order_id"), period.alias("period")
+    )
+    sold = (
+        lines.select("order_id", "product_id", "quantity").join(past, "order_id")
+        .groupBy("product_id", "period").agg(F.sum("quantity").alias("units"))
+    )
+    kept = max(spans) + trials
+    sales = sold.groupBy("product_id").agg(
+        F.least(F.max("period"), F.lit(kept)).alias("periods"),
+        F.map_from_entries(F.collect_list(F.when(F.col("period") <= kept, F.struct("period", "units")))).alias("_units"),
+    ).select(
+        "product_id",
+        F.transform(F.sequence(F.lit(1), "periods"), lambda p: F.coalesce(F.col("_units")[p], F.lit(0))).alias("units"),
+    )
+
+    def median(skipped: int, span: int) -> Column:
+        """Of ``span`` periods, or those there are, before the latest ``skipped`` ones."""
+        values = F.array_sort(F.slice("units", skipped + 1, span))
+        size = F.size(values)
+        low, high = (F.get(values, F.floor(i / 2).cast("int")) for i in (size - 1, size))
+        return F.coalesce((low + high) / 2, F.lit(0.0))
+
+    errors = sales.agg(*[
+        F.sum(sum(F.abs(median(t, span) - F.coalesce(F.get("units", F.lit(t - 1)), F.lit(0))) for t in range(1, trials + 1)))
+        .alias(f"error{i}")
+        for i, span in enumerate(spans)
+    ])
+    ranked = [F.struct(F.col(f"error{i}").alias("error"), F.lit(i).alias("at")) for i in range(len(spans))]
+    best = errors.select(F.array_min(F.array(*ranked))["at"]).scalar()
+    expected = sales.select(
+        F.col("product_id").alias("id"), F.array(*[median(0, span) for span in spans]).alias("_by_span")
+    ).select("id", F.greatest(F.get("_by_span", best), F.lit(0.0)).alias("_expected"))
+    return products.select("id").join(expected, "id", "left").select(
+        F.col("id").alias("product_id"), F.coalesce("_expected", F.lit(0.0)).cast("double").alias("expected")
+    )
+
+
 def money_audit(orders: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Orders whose stored total differs from their lines, or with more refunded than paid."""
     totals = lines.groupBy(F.col("order_id").alias("id")).agg(F.sum(F.col("quantity") * F.col("price")).alias("_lines"))

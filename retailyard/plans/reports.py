@@ -245,6 +245,12 @@ WHERE s.n > COALESCE(i.n, 0)
 """
 
 
+def forecast_demand(spark: SparkSession, data_dir: str, cutoff: str = "2026-12-01 00:00:00") -> DataFrame:
+    """Units of each product that will be ordered in the 30 days from ``cutoff`` on, learned from earlier orders."""
+    t = Tables(spark, data_dir)
+    return R.forecast_demand(t.products, t.order_lines, t.shop_orders, cutoff)
+
+
 def money_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose money does not add up."""
     t = Tables(spark, data_dir)

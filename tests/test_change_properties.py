@@ -109,8 +109,9 @@ def test_stock_floor(spark, deltas, q0):
         st.one_of(st.none(), st.integers(0, 4)), max_size=10,
     ),
     requests=st.lists(st.sampled_from([1, 2, 3, 4, 5, 6]), max_size=10),
+    chain_lines=st.sampled_from([0, 3, 1000]),
 )
-def test_checkout_rounds_match_serial_loop(spark, stock, carts, requests):
+def test_checkout_rounds_match_serial_loop(spark, stock, carts, requests, chain_lines):
     import decimal
 
     from retailyard.operators.checkout import checkout_run
@@ -131,7 +132,7 @@ def test_checkout_rounds_match_serial_loop(spark, stock, carts, requests):
         [(i + 1, T0, c, None, None) for i, c in enumerate(requests)],
         "seq long, ts timestamp, customer_id long, address string, notes string",
     )
-    run = checkout_run(reqs, saved, products, inventory)
+    run = checkout_run(reqs, saved, products, inventory, chain_lines=chain_lines)
     got = {r.seq: (r.outcome, r.total, r.units) for r in run.results.collect()}
     run.release()
 
@@ -153,3 +154,20 @@ def test_checkout_rounds_match_serial_loop(spark, stock, carts, requests):
             want[i + 1] = ("ok", total, sum(q for _, q in mine))
             lines[c] = []
     assert got == want
+
+
+def test_a_long_chain_of_carts_takes_one_round(spark):
+    """Cart n wants products n and n + 1, of which there is one each: every other cart gets them."""
+    from retailyard.operators.checkout import checkout_run
+
+    n = 60
+    products = spark.range(1, n + 2).selectExpr("id", "CAST(1 AS DECIMAL(10,2)) AS price")
+    inventory = spark.range(1, n + 2).selectExpr("id", "id AS product_id", "1 AS quantity", "5 AS low_stock_threshold")
+    saved = spark.range(2 * n).selectExpr(
+        "id", "'cart' AS list", "id DIV 2 + 1 AS customer_id", "id DIV 2 + 1 + id % 2 AS product_id", "1 AS quantity"
+    )
+    run = checkout_run(spark.range(1, n + 1).selectExpr("id AS seq", "id AS customer_id"), saved, products, inventory)
+    outcomes = {r.seq: r.outcome for r in run.results.collect()}
+    run.release()
+    assert run.rounds == 1
+    assert outcomes == {i: "ok" if i % 2 else "insufficient_stock" for i in range(1, n + 1)}
