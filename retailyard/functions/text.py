@@ -7,6 +7,9 @@ worker.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +63,14 @@ def strip_think_blocks(col: Column) -> Column:
     return js_trim(F.regexp_replace(col, THINK_BLOCK, ""))
 
 
+_SPACES = "\t\n\v\f\r\ufeff" + "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c)[0] == "Z")
+
+
+def without_think_blocks(text: str) -> str:
+    """``strip_think_blocks`` of a plain string, for code that talks to a model."""
+    return re.sub(THINK_BLOCK, "", text, flags=re.ASCII).strip(_SPACES)
+
+
 def clean_reply(col: Column, mode: str = "full") -> Column:
     """Clean a model reply.
 

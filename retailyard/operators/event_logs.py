@@ -37,7 +37,9 @@ def replay(events: DataFrame, key: str, new_state: Callable, schema: str, column
         if state:
             yield pa.RecordBatch.from_pylist(state.end(), columns)
 
-    return events.repartition(key).sortWithinPartitions(key, "seq", "place").mapInArrow(run, schema)
+    # By a hash of the key, as Spark leaves out a shuffle by the key itself after a union of parts that are
+    # spread by it, and adaptive execution can then change one part alone.
+    return events.repartition(F.xxhash64(key)).sortWithinPartitions(key, "seq", "place").mapInArrow(run, schema)
 
 
 def settle(decide: Callable[[DataFrame], DataFrame], guess: DataFrame, max_rounds: int = 500) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from retailyard.functions.text import clean_reply, strip_think_blocks
 from retailyard.operators import assistant as A
 from retailyard.operators import changes as C
+from retailyard.operators import open_chats as O
 from retailyard.operators.inference import client_from_settings, generate, prompt_messages
 from retailyard.operators.ranking import next_ids
 from retailyard.operators.recommend import affordable
@@ -209,15 +210,20 @@ def chat_requests(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_O
     return _chat_requests(t, _chats(t), as_of, max_rows)
 
 
-def _chat_requests(t: Tables, chats: DataFrame, as_of, max_rows: int) -> DataFrame:
-    history = A.owned_history(t.assistant_messages)
+def _contexts(t: Tables, chats: DataFrame, as_of, max_rows: int) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Staff chats and the store data for them, shop chats and the products for them."""
     staff = chats.filter(F.col("channel") == "staff")
     grounding = A.ground_messages(
         staff.select(F.col("request_id").alias("id"), F.col("message").alias("content")),
         A.context_blocks(t, as_of, max_rows),
     ).select(F.col("id").alias("request_id"), F.col("grounding").alias("context"))
     shop = chats.filter(F.col("channel") == "shop")
-    catalog = _catalog(t, shop, max_rows)[1]
+    return staff, grounding, shop, _catalog(t, shop, max_rows)[1]
+
+
+def _chat_requests(t: Tables, chats: DataFrame, as_of, max_rows: int) -> DataFrame:
+    history = A.owned_history(t.assistant_messages)
+    staff, grounding, shop, catalog = _contexts(t, chats, as_of, max_rows)
     return A.chat_requests(staff, history, grounding, A.STAFF_INSTRUCTIONS).unionByName(
         A.chat_requests(shop, history, catalog, A.SHOPPER_INSTRUCTIONS)
     )
@@ -344,3 +350,38 @@ def shopper_advice_job(
                 F.coalesce("candidates", F.lit(0)).alias("candidates"), "reply",
                 F.coalesce("mentioned", F.array().cast("array<bigint>")).alias("mentioned"), "error")
     )
+
+
+def answer_open_chats(
+    spark: SparkSession, data_dir: str, client_factory: Callable | None = None, as_of: str = SNAPSHOT_AS_OF,
+    max_rows: int = 200, answers_dir: str | None = None, at_once: int = 50,
+) -> DataFrame:
+    """Ask the model again for every chat without a finished answer, and store the answers.
+
+    Returns seq, request_id, reason ('none' or 'broken'), turns_before, reply (NULL if the
+    call failed). Answers are saved after every ``at_once`` chats of a conversation. A run that
+    is given the ``answers_dir`` of a stopped one goes on from there and asks nothing twice.
+    """
+    t, run = Tables(spark, data_dir), _Run(spark, "answer_open_chats")
+    factory = client_factory or client_from_settings(spark)
+    saved = answers_dir or f"{run.dir}/answers"
+    threads = O.chat_threads(_chats(t), t.chat_followups, t.assistant_messages)
+    state = run.result(O.with_state(threads, t.reply_log, completed_replies(t.reply_log)), "chats")
+    unanswered = state.filter("reason IS NOT NULL")
+    staff, grounding, shop, catalog = _contexts(t, unanswered, as_of, max_rows)
+    system = run.result(
+        staff.join(grounding, "request_id", "left").select("seq", A.system_text(A.STAFF_INSTRUCTIONS).alias("system"))
+        .unionByName(shop.join(catalog, "request_id", "left").select("seq", A.system_text(A.SHOPPER_INSTRUCTIONS).alias("system"))),
+        "instructions",
+    )
+    chats = state.join(system, "seq", "left")
+    # An empty part makes the folder readable before the first answer.
+    spark.createDataFrame([], O.ANSWERS).write.mode("append").parquet(saved)
+    while True:
+        answers = spark.read.schema(O.ANSWERS).parquet(saved)
+        if unanswered.join(answers, "seq", "left_anti").isEmpty():
+            break
+        O.answer_next(chats, answers, t.assistant_messages, factory, at_once).write.mode("append").parquet(saved)
+    run.write(O.answered_turns(state, answers, t.assistant_messages), "new_turns")
+    run.write(answers.filter("error IS NOT NULL").select("seq", "error"), "failed_calls")
+    return unanswered.join(answers, "seq").select("seq", "request_id", "reason", "turns_before", "reply")

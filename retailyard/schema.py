@@ -114,6 +114,10 @@ TABLES: dict[str, TableSpec] = {
 FEEDS: dict[str, T.StructType] = {
     "change_requests": _struct(("seq", L), ("ts", TS), ("kind", S), ("body", S)),
     "reply_log": _struct(("request_id", L), ("seq", I), ("ts", TS), ("line", S)),
+    "chat_followups": _struct(
+        ("seq", L), ("ts", TS), ("request_id", L), ("channel", S), ("user_id", L), ("customer_id", L),
+        ("conversation_id", L), ("opened_by", L), ("message", S),
+    ),
 }
 
 ENTITY_TABLES = tuple(TABLES)
