@@ -70,13 +70,16 @@ def valid_requests(data_dir: str, kind: str) -> list[dict]:
     return out
 
 
-def checkout_run(data_dir: str) -> dict[int, tuple]:
+def checkout_run(data_dir: str, lines: dict[tuple, int] | None = None) -> dict[int, tuple]:
+    """Checkouts of stored carts, or of ``lines`` by (customer, product)."""
     stock: dict[int, int] = {}
     for i in table(data_dir, "inventory"):
         stock[i["product_id"]] = stock.get(i["product_id"], 0) + (i["quantity"] or 0)
     price = {p["id"]: p["price"] for p in table(data_dir, "products")}
     carts: dict[int, list] = {}
-    for s in sorted(table(data_dir, "saved_products"), key=lambda s: s["id"]):
+    for (c, p), q in (lines or {}).items():
+        carts.setdefault(c, []).append((p, q))
+    for s in sorted(table(data_dir, "saved_products"), key=lambda s: s["id"]) if lines is None else ():
         if s["list"] == "cart":
             carts.setdefault(s["customer_id"], []).append((s["product_id"], s["quantity"] or 0))
     out = {}
@@ -97,7 +100,8 @@ def checkout_run(data_dir: str) -> dict[int, tuple]:
     return out
 
 
-def cart_changes(data_dir: str) -> dict[tuple, int]:
+def cart_changes(data_dir: str, untouched: bool = False) -> dict[tuple, int]:
+    """Cart lines that a request touched, or all of them."""
     lines = {}
     for s in table(data_dir, "saved_products"):
         if s["list"] == "cart":
@@ -124,7 +128,7 @@ def cart_changes(data_dir: str) -> dict[tuple, int]:
         elif op == "clear":
             for k in [k for k in lines if k[0] == c]:
                 del lines[k]
-    return {k: v for k, v in lines.items() if k in touched}
+    return {k: v for k, v in lines.items() if untouched or k in touched}
 
 
 def adjust_stock(data_dir: str) -> dict[int, tuple]:

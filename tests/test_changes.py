@@ -30,6 +30,13 @@ def test_cart_changes_match_serial_loop(spark, sf):
     assert got == serial.cart_changes(_dir(sf))
 
 
+@pytest.mark.parametrize("sf", DIRS)
+def test_checkouts_after_all_cart_changes_match_serial_loop(spark, sf):
+    got = {r.seq: (r.customer_id, r.outcome, r.total, r.units) for r in C.cart_then_checkout(spark, _dir(sf)).collect()}
+    assert got == serial.checkout_run(_dir(sf), serial.cart_changes(_dir(sf), untouched=True))
+    assert {v[1] for v in got.values()} == {"ok", "empty", "insufficient_stock"}
+
+
 @pytest.mark.parametrize("sf", DIRS)
 def test_adjust_stock_matches_serial_loop(spark, sf):
     got = {r.id: (r.product_id, r.quantity, r.steps, r.last_updated) for r in C.adjust_stock(spark, _dir(sf)).collect()}

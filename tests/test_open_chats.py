@@ -10,6 +10,8 @@ from retailyard.functions.text import strip_think_blocks, without_think_blocks
 from retailyard.plans import assistant
 from retailyard.schema import FEEDS
 from retailyard.sources.tables import table_path
+from tests.conftest import sf_dir
+from tests.serial import table
 from tests.shop import START, write_shop
 
 
@@ -101,3 +103,13 @@ def test_plain_strings_are_cleaned_like_columns(spark):
              "<thinK>a</think>", "<think>a</think></think>", "\x0b\x85a"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_think_blocks("t").alias("c"))
     assert [(r.t, without_think_blocks(r.t)) for r in rows.collect()] == [(r.t, r.c) for r in rows.collect()]
+
+
+def test_histories_hold_every_turn_in_order(spark):
+    folder = sf_dir("0.01")
+    want: dict[int, list] = {}
+    for m in sorted(table(folder, "assistant_messages"), key=lambda m: (m["created_at"] is None, m["created_at"] or START, m["id"])):
+        want.setdefault(m["conversation_id"], []).append((m["role"], m["content"]))
+    rows = assistant.conversation_history(spark, folder).collect()
+    assert {r.conversation_id: [(t.role, t.content) for t in r.turns] for r in rows} == want
+    assert all(r.turn_count == len(r.turns) for r in rows)
