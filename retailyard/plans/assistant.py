@@ -365,16 +365,19 @@ def answer_open_chats(
     t, run = Tables(spark, data_dir), _Run(spark, "answer_open_chats")
     factory = client_factory or client_from_settings(spark)
     saved = answers_dir or f"{run.dir}/answers"
-    threads = O.chat_threads(_chats(t), t.chat_followups, t.assistant_messages)
+    threads = run.result(O.chat_threads(run.requests(t, "chat"), t.chat_followups, t.assistant_messages), "threads")
     state = run.result(O.with_state(threads, t.reply_log, completed_replies(t.reply_log)), "chats")
     unanswered = state.filter("reason IS NOT NULL")
     staff, grounding, shop, catalog = _contexts(t, unanswered, as_of, max_rows)
-    system = run.result(
-        staff.join(grounding, "request_id", "left").select("seq", A.system_text(A.STAFF_INSTRUCTIONS).alias("system"))
-        .unionByName(shop.join(catalog, "request_id", "left").select("seq", A.system_text(A.SHOPPER_INSTRUCTIONS).alias("system"))),
-        "instructions",
+    # Written one after the other, as each has a large plan.
+    for_staff, for_shoppers = (
+        run.result(asked.join(context, "request_id", "left").select("seq", A.system_text(text).alias("system")), name)
+        for asked, context, text, name in (
+            (staff, grounding, A.STAFF_INSTRUCTIONS, "staff_instructions"),
+            (shop, catalog, A.SHOPPER_INSTRUCTIONS, "shopper_instructions"),
+        )
     )
-    chats = state.join(system, "seq", "left")
+    chats = state.join(for_staff.unionByName(for_shoppers), "seq", "left")
     # An empty part makes the folder readable before the first answer.
     spark.createDataFrame([], O.ANSWERS).write.mode("append").parquet(saved)
     while True:
