@@ -28,6 +28,7 @@ class Replay:
         self.t = {name: _table(folder, name) for name in TABLES}
         self.top = {name: max(rows, default=0) for name, rows in self.t.items()}
         self.top["conversations"] = max((m["conversation_id"] for m in self.t["assistant_messages"].values()), default=0)
+        self.new_lines = 0
         self.ordered = {line["product_id"] for line in self.t["order_lines"].values()}
         requests = [(r["seq"], kind, r) for kind in KINDS for r in valid_requests(folder, kind)]
         for _, kind, request in sorted(requests, key=lambda r: r[0]):
@@ -96,8 +97,9 @@ class Replay:
         total = sum((q * p for _, q, p in lines), Decimal(0)).quantize(CENT)
         order = self._new("shop_orders", seq, order_number=f"ORD-{ts.year}-{self.top['shop_orders'] + seq}", customer_id=customer,
                           status="pending", total=total, shipping_address=address, notes=notes, created_at=ts, updated_at=ts)
-        for place, (product, quantity, price) in enumerate(lines):
-            self._new("order_lines", (seq << 20) + place, order_id=order, product_id=product, quantity=quantity, price=price.quantize(CENT))
+        for product, quantity, price in lines:
+            self.new_lines += 1
+            self._new("order_lines", self.new_lines, order_id=order, product_id=product, quantity=quantity, price=price.quantize(CENT))
             self.ordered.add(product)
 
     def order_create(self, r, seq, ts):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
 from retailyard.plans import changes
+from retailyard.schema import FEEDS
+from retailyard.sources.tables import table_path
 from tests.shop import START, write_shop
 
 SHOPPERS = [(1, "Ann", "ann@shop.example", None, None, START)]
@@ -30,6 +33,17 @@ def test_each_new_order_has_a_decision(spark, tmp_path):
         1: "ok", 2: "out_of_range", 3: "out_of_range", 4: "out_of_range", 5: "bad_item", 6: "ok"}
 
 
+def test_orders_have_lines_whatever_their_seq(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("retailyard.plans.changes.new_output_dir", lambda spark, job: str(tmp_path / job))
+    shop = write_shop(spark, str(tmp_path), [_order((1, 2, 5), (1, 3, 5))], shoppers=SHOPPERS, products=PRODUCTS)
+    late = [(10**15, START, *_order((1, 4, 5)))]
+    feed = spark.createDataFrame([(seq, ts, kind, json.dumps(body)) for seq, ts, kind, body in late], FEEDS["change_requests"])
+    feed.write.mode("append").parquet(table_path(shop, "change_requests"))
+    assert _outcomes(changes.create_orders(spark, shop)) == {1: "ok", 10**15: "ok"}
+    lines = spark.read.parquet(str(tmp_path / "create_orders" / "new_order_lines")).collect()
+    assert sorted((r.id, r.order_id, r.quantity) for r in lines) == [(1, 1, 2), (2, 1, 3), (3, 10**15, 4)]
+
+
 def test_each_new_product_and_return_has_a_decision(spark, tmp_path):
     back = {"order_id": 1, "customer_id": 1, "reason": "Other"}
     product = {"name": "Desk", "price": 20, "initial_stock": 3}
