@@ -42,6 +42,8 @@ def test_orders_have_lines_whatever_their_seq(spark, tmp_path, monkeypatch):
     assert _outcomes(changes.create_orders(spark, shop)) == {1: "ok", 10**15: "ok"}
     lines = spark.read.parquet(str(tmp_path / "create_orders" / "new_order_lines")).collect()
     assert sorted((r.id, r.order_id, r.quantity) for r in lines) == [(1, 1, 2), (2, 1, 3), (3, 10**15, 4)]
+    tables = {r.table_name: r.path for r in changes.next_snapshot(spark, shop).collect()}
+    assert sorted((r.id, r.order_id) for r in spark.read.parquet(tables["order_lines"]).collect()) == [(1, 1), (2, 1), (3, 10**15)]
 
 
 def test_each_new_product_and_return_has_a_decision(spark, tmp_path):
