@@ -1,4 +1,4 @@
-"""Small gradient-boosted trees for a few numeric features and a bounded sample."""
+"""Small gradient-boosted trees for a few numeric features."""
 
 from __future__ import annotations
 
@@ -36,13 +36,14 @@ def predict(trees: list[Tree], row: tuple, rate: float = 0.3) -> float:
     return float(1 / (1 + np.exp(-rate * sum(_leaf(tree, row) for tree in trees))))
 
 
-def fit(x: np.ndarray, y: np.ndarray, trees: int = 30, depth: int = 2, rate: float = 0.3) -> list[Tree]:
-    """Boosted trees for labels 0 and 1, each fitted to the slope of the logistic loss."""
+def fit(x: np.ndarray, y: np.ndarray, times: np.ndarray, trees: int = 30, depth: int = 2, rate: float = 0.3) -> list[Tree]:
+    """Boosted trees for labels 0 and 1, each fitted to the slope of the logistic loss. ``times``
+    says how often each row occurs."""
     grown: list[Tree] = []
     score = np.zeros(len(y))
     for _ in range(trees):
         p = 1 / (1 + np.exp(-score))
-        tree = _grow(x, y - p, p * (1 - p), depth)
+        tree = _grow(x, times * (y - p), times * p * (1 - p), depth)
         grown.append(tree)
         score += rate * np.array([_leaf(tree, row) for row in x])
     return grown

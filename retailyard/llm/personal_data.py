@@ -4,7 +4,7 @@ Emails, IP addresses, payment cards and international phone numbers follow fixed
 rules. Beyond them, generous patterns propose spans such as phone numbers without a
 country code or spelled-out emails; trees judge each by its format and context, and
 a threshold calibrated on held-out candidates decides. The trees learn from the
-corpus itself and from common formats. What the rules confirm is positive once it is
+whole corpus and from common formats. What the rules confirm is positive once it is
 written the way they miss; numbers that can't be phone numbers are negative. Candidates
 that could be either teach nothing.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailyard.llm.boosting import Tree, fit, predict
-from retailyard.llm.texts import id_sample, on_text, read
+from retailyard.llm.texts import on_text, read
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -42,7 +42,10 @@ ENDING = re.compile(
 DATE = re.compile(r"(?:19|20)[0-9]{2}[-. ]?(?:0[1-9]|1[0-2])[-. ]?(?:0[1-9]|[12][0-9]|3[01])(?![0-9])|(?:19|20)[0-9]{2}-(?:19|20)[0-9]{2}$")
 PROSE = re.compile(r"[^\W\d_]+")
 PRECISION = 0.95
+PARTS = 4
 LONGEST_PHONE = 15
+#: Features count up to here, as more says nothing new.
+MOST = 20
 #: Common formats, # standing for any digit, so that a small corpus can be judged too.
 FORMATS = (
     "call +1 (###) ###-####", "reach me on +1 ###-###-####", "or +44 20 #### ####", "dial +33 1 ## ## ## ##", "+49 (30) ######",
@@ -108,9 +111,10 @@ def features(text: str, span: Span) -> tuple[float, ...]:
     value = text[start:end]
     groups = DIGITS.findall(value)
     around = text[max(0, start - 1) : start] + text[end : end + 1]
+    few = lambda n: float(min(n, MOST))
     return (
-        float(kind == "email"), float(sum(map(len, groups))), float(len(groups)), float(max(map(len, groups), default=0)),
-        float("(" in value), float(value.count(".")), float(any(c.isalnum() or c in "_=\"'" for c in around)),
+        float(kind == "email"), few(sum(map(len, groups))), few(len(groups)), few(max(map(len, groups), default=0)),
+        float("(" in value), few(value.count(".")), float(any(c.isalnum() or c in "_=\"'" for c in around)),
         float(len(set("".join(groups)))), float(bool(CUE.search(text[max(0, start - 24) : start]))),
         float(bool(ENDING.search(value))),
     )
@@ -160,36 +164,47 @@ def examples(text: str) -> list[tuple[float, ...]]:
     return rows
 
 
-def _packed(text: str) -> bytes:
-    return np.array(examples(text), np.float32).tobytes()
+def _packed(text: str) -> list[bytes]:
+    return [np.array(row, np.float32).tobytes() for row in examples(text)]
 
 
-def _common_examples() -> list[bytes]:
+def _common_examples() -> list[list[bytes]]:
     """Examples from texts in common formats, packed."""
     digits = random.Random(5)
     return [_packed(re.sub("#", lambda _: str(digits.randint(0, 9)), f)) for _ in range(12) for f in FORMATS]
 
 
-def learn_trees(docs: DataFrame, sample: int = 20_000) -> tuple[list[Tree], float]:
-    """Boosted trees and their threshold, from common formats and at most ``sample`` documents.
+def example_counts(docs: DataFrame) -> DataFrame:
+    """(row, part, times): how many texts teach each packed example, over all documents and common formats.
 
-    Every fourth text is held out; texts that teach the same count once, so no held-out
-    one has a copy among the others. The threshold is the lowest at which held-out
-    examples are accepted with a precision of at least 0.95.
+    Texts are dealt into parts; those that teach the same count once, so no text has a copy in another part.
     """
-    chosen = docs.select("doc_id", "text").join(F.broadcast(id_sample(docs, sample)), "doc_id")
-    rows = chosen.select(on_text(lambda: lambda text: (_packed(text),), "rows binary").alias("r")).select("r.rows").toPandas()["rows"]
-    texts = sorted({bytes(r) for r in [*rows, *_common_examples()]})  # row order must not matter
-    width = len(features("", ("phone", 0, 0))) + 1
-    table, held = (
-        np.frombuffer(b"".join(part), np.float32).reshape(-1, width)
-        for part in ([t for i, t in enumerate(texts) if i % 4], texts[::4])
-    )
-    trees = fit(table[:, :-1], table[:, -1])
-    chance = np.array([predict(trees, row) for row in held[:, :-1]])
+    taught = docs.select(on_text(lambda: lambda text: (_packed(text),), "rows array<binary>").alias("r")).select("r.rows")
+    common = docs.sparkSession.createDataFrame([(rows,) for rows in _common_examples()], "rows array<binary>")
+    texts = taught.union(common).where(F.size("rows") > 0).distinct()
+    part = F.pmod(F.xxhash64("rows"), F.lit(PARTS))
+    return texts.select(part.alias("part"), F.explode("rows").alias("row")).groupBy("row", "part").agg(F.count(F.lit(1)).alias("times"))
+
+
+def learn_trees(docs: DataFrame) -> tuple[list[Tree], float]:
+    """Boosted trees and their threshold, from all documents and common formats.
+
+    Each part of the texts is judged by trees that learned from the others. The threshold is
+    the lowest at which examples are then accepted with a precision of at least 0.95.
+    Features are small whole numbers, so there are few different examples.
+    """
+    counts = example_counts(docs).toPandas().sort_values(["row", "part"])  # row order must not matter
+    table = np.frombuffer(b"".join(map(bytes, counts["row"])), np.float32).reshape(len(counts), -1)
+    x, label, part, times = table[:, :-1], table[:, -1], counts["part"].to_numpy(int), counts["times"].to_numpy(float)
+    chance = np.zeros(len(x))
+    for p in range(PARTS):
+        held = part == p
+        others = fit(x[~held], label[~held], times[~held])
+        chance[held] = [predict(others, row) for row in x[held]]
+    trees = fit(x, label, times)
     for threshold in np.unique(np.round(chance[chance > 0.5], 3)):
-        accepted = held[chance >= threshold, -1]
-        if len(accepted) and accepted.mean() >= PRECISION:
+        accepted = chance >= threshold
+        if accepted.any() and np.average(label[accepted], weights=times[accepted]) >= PRECISION:
             return trees, float(threshold)
     return trees, 1.1
 
@@ -200,7 +215,8 @@ def find_spans(trees: list[Tree], threshold: float) -> Callable[[str], tuple[lis
     def one(text: str) -> tuple[list[Span], list[Span]]:
         base = rule_spans(text)
         spans = list(base)
-        scored = [(predict(trees, features(text, span)), span) for span in candidates(text) if not _overlaps(span, base)] if trees else []
+        possible = [s for s in candidates(text) if not _overlaps(s, base) and (s[0] != "phone" or not _no_phone(text, *s[1:]))]
+        scored = [(predict(trees, features(text, span)), span) for span in possible] if trees else []
         for chance, span in sorted(scored, key=lambda s: (-s[0], s[1])):  # of overlapping spans the likeliest
             if chance >= threshold and not _overlaps(span, spans):
                 spans.append(span)

@@ -160,6 +160,13 @@ def test_data_that_the_rules_miss_is_found(spark, repeats):
     assert [find(t)[1] for t in others] == [[]] * len(others)
 
 
+def test_every_document_teaches(spark):
+    # Made-up contact data; the lengths differ, so each text teaches something of its own.
+    texts = [f"call +49 30 {10 ** i} now" for i in range(4, 9)]
+    rows = {bytes(r.row) for r in personal_data.example_counts(docs(spark, *texts, *["same text here"] * 30_000)).collect()}
+    assert {row for text in texts for row in personal_data._packed(text)} <= rows
+
+
 def test_histogram_answers_every_limit(spark):
     lengths = [0, 3, 3, 5, 9, 9, 9, 12]
     table = spark.createDataFrame([(n,) for n in [*lengths, None]], "n_tokens long")
