@@ -28,7 +28,9 @@ JOBS = dict(_jobs())
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_no_python_evaluation(spark, name):
-    plan = JOBS[name](spark, sf_dir("0.001"))._jdf.queryExecution().executedPlan().toString()
+    # Jobs that call a model get a made-up one.
+    model = {"client_factory": lambda: lambda messages: "ok"} if "client_factory" in inspect.signature(JOBS[name]).parameters else {}
+    plan = JOBS[name](spark, sf_dir("0.001"), **model)._jdf.queryExecution().executedPlan().toString()
     assert not [n for n in PYTHON_NODES if n in plan], plan
 
 

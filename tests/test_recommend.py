@@ -8,6 +8,7 @@ import pytest
 
 from retailyard.operators import recommend as R
 from retailyard.plans import recommend
+from retailyard.sources.tables import Tables
 from tests.conftest import sf_dir
 from tests.oracle import assert_same, duck
 
@@ -40,3 +41,11 @@ def test_affordable_counts_the_limit_itself(spark):
     stock = stock.selectExpr("*", "cast(null as int) low_stock_threshold")
     budgets = spark.createDataFrame([(1, Decimal("80.00")), (2, None), (3, Decimal("1.00"))], "request_id long, budget decimal(12,2)")
     assert {tuple(r) for r in R.affordable(budgets, products, stock).collect()} == {(1, 2), (2, 3), (3, 0)}
+
+
+def test_the_catalog_is_not_broadcast(spark):
+    t = Tables(spark, sf_dir("0.001"))
+    questions = spark.createDataFrame([(1, "a red lamp", None)], "request_id long, message string, budget decimal(12,2)")
+    plan = R.match_products(questions, t.products, t.inventory)._jdf.queryExecution().executedPlan().toString()
+    # Only the side of a join that has no catalog texts may be sent to every task.
+    assert plan.count("SortMergeJoin [product_id") == 1 and plan.count("SortMergeJoin [word") == 1, plan
