@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailyard.llm.language import language_vectors, predicted_language
+from retailyard.llm.language import UNDETERMINED, language_vectors, predicted_language
 from retailyard.llm.leaks import benchmark_leaks
 from retailyard.llm.packing import pack
 from retailyard.llm.personal_data import learn_trees, redacted
@@ -75,8 +75,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into padded training batches; rows without an id or text are dealt too."""
-    return pack(token_lengths(docs))
+    """Deal the documents into padded training batches of one language each; rows without an id or text are dealt too."""
+    known = docs.withColumn("lang", F.coalesce("lang", F.lit(UNDETERMINED)))
+    return pack(token_lengths(known, keep=("lang",)), apart=("lang",))
 
 
 STAGES = [

@@ -47,22 +47,26 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
     return boundaries[::-1]
 
 
-def pack(lengths: DataFrame, context: int = 4096, buckets: int = 16, batch_tokens: int = 65_536) -> DataFrame:
+def pack(
+    lengths: DataFrame, context: int = 4096, buckets: int = 16, batch_tokens: int = 65_536, apart: tuple[str, ...] = ()
+) -> DataFrame:
     """Deal documents (doc_id, n_tokens) into padded batches of at most ``batch_tokens``.
 
     Each document takes one more token, for its end, so an empty one has length 1; a
     null length counts as 0. A document longer than ``context`` is cut into pieces of
     that length and a rest, so no token is dropped. Returns one row per piece: doc_id,
     piece, start_token, n_tokens, bucket_length, and the batch's number in its bucket.
+    Documents that differ in a column of ``apart``, which has no nulls, share no batch; these
+    columns are returned too, and batches are numbered for each of their values.
     Repeated rows are separate documents; an empty table gives no batches.
     """
     ensure_checkpoint_dir(lengths.sparkSession)
     whole = F.coalesce(F.col("n_tokens"), F.lit(0)) + 1
     pieces = (
-        lengths.select("doc_id", whole.alias("whole"))
-        .select("doc_id", "whole", F.explode(F.sequence(F.lit(0), F.expr(f"cast((whole - 1) div {context} as int)"))).alias("piece"))
+        lengths.select("doc_id", *apart, whole.alias("whole"))
+        .select("doc_id", *apart, "whole", F.explode(F.sequence(F.lit(0), F.expr(f"cast((whole - 1) div {context} as int)"))).alias("piece"))
         .select(
-            "doc_id", "piece",
+            "doc_id", *apart, "piece",
             (F.col("piece").cast("long") * context).alias("start_token"),
             F.least(F.col("whole") - F.col("piece").cast("long") * context, F.lit(context)).alias("n_tokens"),
         )
@@ -76,18 +80,18 @@ def pack(lengths: DataFrame, context: int = 4096, buckets: int = 16, batch_token
         "dealt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
     )
     # Rows are numbered in groups of bounded size, which then follow each other.
-    earlier = Window.partitionBy("bucket_length").orderBy("dealt").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*apart, "bucket_length").orderBy("dealt").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        placed.groupBy("bucket_length", "dealt").count()
-        .select("bucket_length", "dealt", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+        placed.groupBy(*apart, "bucket_length", "dealt").count()
+        .select(*apart, "bucket_length", "dealt", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
     )
-    within = Window.partitionBy("bucket_length", "dealt").orderBy("doc_id", "piece")
+    within = Window.partitionBy(*apart, "bucket_length", "dealt").orderBy("doc_id", "piece")
     position = F.col("start") + F.col("number") - 1
     rows = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket_length")))
     return (
         placed.withColumn("number", F.row_number().over(within))
-        .join(starts, ["bucket_length", "dealt"])
-        .select("doc_id", "piece", "start_token", "n_tokens", "bucket_length", F.floor(position / rows).alias("batch"))
+        .join(starts, [*apart, "bucket_length", "dealt"])
+        .select("doc_id", "piece", "start_token", "n_tokens", "bucket_length", F.floor(position / rows).alias("batch"), *apart)
     )
 
 

@@ -42,15 +42,15 @@ def length_counter(vocabulary: str) -> Callable[[str], int]:
     return lambda text: len((exact if gap.search(text) else fast).encode_ordinary(text))
 
 
-def token_lengths(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens) of every row; null and empty texts have 0 tokens."""
+def token_lengths(docs: DataFrame, vocabulary: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, n_tokens) of every row, and the columns to ``keep``; null and empty texts have 0 tokens."""
     path = vocabulary or vocabulary_path()
 
     def make() -> Callable[[str], tuple[int]]:
         count = length_counter(path)
         return lambda text: (count(text),)
 
-    return docs.select("doc_id", on_text(make, "n_tokens long").alias("t")).select("doc_id", "t.n_tokens")
+    return docs.select("doc_id", *keep, on_text(make, "n_tokens long").alias("t")).select("doc_id", "t.n_tokens", *keep)
 
 
 def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:

@@ -51,3 +51,11 @@ def test_other_columns_keep_their_values_whatever_their_names(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:4]:
         docs = stage(spark, docs, str(tmp_path))
         assert [tuple(r)[5:] for r in docs.collect()] == [tuple(names)] and docs.columns[5:] == names
+
+
+def test_batches_hold_one_language_found_or_given(spark, tmp_path):
+    texts = ["baren kolo misig tudap", "vuxtri yewq zhurp gyff"]
+    rows = [(i, texts[i % 2], None if i > 3 else ("aa", "bb")[i % 2], "s", 1) for i in range(8)]
+    docs = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    packed = corpus_pipeline.pack_batches(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.lang) for r in packed) == [(i, ("aa", "bb")[i % 2]) for i in range(8)]
