@@ -43,3 +43,10 @@ def test_single_kind_agrees(spark):
         got = {r.seq for r in requests(feed, kind).collect()}
         want = {s for s, k, _, reason in CASES if k == kind and reason is None}
         assert got == want, kind
+
+
+def test_bodies_are_parsed_once(spark):
+    for rows in (requests(_feed(spark), "chat"), triage(_feed(spark)).where("valid")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        # One parse tests that the text is whole, one gives the value.
+        assert plan.count("parseJson") == 2, plan
