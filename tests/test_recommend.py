@@ -49,3 +49,11 @@ def test_the_catalog_is_not_broadcast(spark):
     plan = R.match_products(questions, t.products, t.inventory)._jdf.queryExecution().executedPlan().toString()
     # Only the side of a join that has no catalog texts may be sent to every task.
     assert plan.count("SortMergeJoin [product_id") == 1 and plan.count("SortMergeJoin [word") == 1, plan
+
+
+def test_more_order_lines_are_counted_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(R, "LINES_A_PART", 10, raising=False)
+    held = spark.range(1000).selectExpr("id div 4 as order_id", "id % 7 as product_id")
+    plan = R.bought_together(held)._jdf.queryExecution().executedPlan().toString()
+    # Orders, pairs and partners are all dealt over 1000 / 10 + 1 parts, which are never merged.
+    assert plan.count(", 101), REPARTITION_BY_NUM") >= 3, plan
