@@ -123,15 +123,19 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order details with nested lines as JSON Lines documents, nulls kept."""
+    """Order details with nested lines as JSON Lines documents, nulls kept.
+
+    The documents are written once, compressed, as they are many times as large as the tables;
+    the result reads them from there.
+    """
     t, run = Tables(spark, data_dir), _Run(spark, "export_json")
     details = V.order_details(t.shop_orders, t.shoppers, t.order_lines, t.products)
-    docs = details.select(
-        "id", F.to_json(F.struct(*details.columns), {"ignoreNullFields": "false"}).alias("document")
+    path = f"{run.dir}/documents"
+    docs = details.select(F.to_json(F.struct(*details.columns), {"ignoreNullFields": "false"}).alias("document"))
+    docs.write.mode("errorifexists").text(path, compression="gzip", lineSep="\n")
+    return spark.read.text(path, lineSep="\n").select(
+        F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("document")
     )
-    written = spark.read.parquet(run.write(docs, "documents_table"))
-    written.select("document").write.mode("errorifexists").text(f"{run.dir}/documents")
-    return written
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:

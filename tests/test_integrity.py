@@ -61,6 +61,16 @@ def test_dashboard_json_keeps_nulls(spark):
     assert files and json.loads(open(files[0]).readline())["total_orders"] == spark_row[0].total_orders
 
 
+def test_exported_documents_are_written_once_and_compressed(spark):
+    before = set(glob.glob(os.path.join(spark.conf.get("retailyard.output.dir"), "retailyard", "export_json", "*")))
+    docs = integrity.export_json(spark, sf_dir("0.001"))
+    length = sum(len(r.document.encode()) for r in docs.collect())
+    (folder,) = set(glob.glob(os.path.join(spark.conf.get("retailyard.output.dir"), "retailyard", "export_json", "*"))) - before
+    written = sum(os.path.getsize(f) for f in glob.glob(os.path.join(folder, "**", "part-*"), recursive=True))
+    assert 0 < written < length / 3
+    assert sorted(r.value for r in spark.read.text(f"{folder}/documents").collect()) == sorted(r.document for r in docs.collect())
+
+
 def test_delete_rows_cascades_sets_null_and_restricts(spark):
     from retailyard.operators.integrity import delete_rows
     from retailyard.schema import TABLES
