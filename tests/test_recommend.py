@@ -57,3 +57,16 @@ def test_more_order_lines_are_counted_in_more_parts(spark, monkeypatch):
     plan = R.bought_together(held)._jdf.queryExecution().executedPlan().toString()
     # Orders, pairs and partners are all dealt over 1000 / 10 + 1 parts, which are never merged.
     assert plan.count(", 101), REPARTITION_BY_NUM") >= 3, plan
+
+
+def test_only_each_products_best_partners_are_sent_to_be_ranked(spark):
+    held = spark.range(1000).selectExpr("id div 4 as order_id", "id % 7 as product_id")
+    plan = R.bought_together(held)._jdf.queryExecution().executedPlan().toString()
+    last, before = plan.split("hashpartitioning(product_id", 1)[1].split("hashpartitioning(cell", 1)
+    assert before and "Window [row_number()" in last, plan
+
+
+@pytest.mark.parametrize("parts", [1, 8, 101])
+def test_even_keys_go_to_a_part_each(spark, parts):
+    keys = spark.createDataFrame([(key,) for key in R._even_keys(spark, parts)], "key int").repartition(parts, "key")
+    assert [len(part) for part in keys.rdd.glom().collect()] == [1] * parts
