@@ -225,7 +225,10 @@ class Snapshot:
                 deletes.select("seq", F.lit(True).alias("possible"), F.lit(False).alias("is_order")),
             )
             events = self._product_events(creates, updates, orders)
-            now = L.settle(decide, possible.select("seq", F.lit(True).alias("ok")))
+            # Most deletions fail, as the product was ordered. Were all of them guessed to succeed, each would empty
+            # all carts of its product, and a best seller has many of both.
+            guess = possible.join(deletes.select("seq", F.lit(False).alias("ok")), "seq", "left")
+            now = L.settle(decide, guess.select("seq", F.coalesce("ok", F.lit(True)).alias("ok")))
             gone = deletes.join(now.where("ok"), "seq").select("id", "seq", "ts").checkpoint()
             # A deleted product frees its SKU, which may let another creation or update through.
             renamed = self._named_products(gone)

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from retailyard.operators import event_logs
 from retailyard.plans import changes
 from retailyard.schema import ORDER_STATUSES, TABLES
 from tests.conftest import sf_dir
@@ -81,3 +82,23 @@ def test_random_requests(spark, tmp_path, seed):
 
 def test_whole_feed(spark):
     _same_as_replay(spark, sf_dir("0.001"))
+
+
+def test_deletions_of_a_best_seller_do_not_multiply(spark, tmp_path, monkeypatch):
+    # 30 shoppers hold product 1, and 30 requests try to delete it though it was ordered; product 2 can be deleted.
+    price, sizes, replay = Decimal("3.00"), [], event_logs.replay
+
+    def counted(events, key, *rest):
+        sizes.append(events.count())
+        return replay(events, key, *rest)
+
+    monkeypatch.setattr(event_logs, "replay", counted)
+    folder = write_shop(
+        spark, str(tmp_path), [*[("product_delete", {"id": 1})] * 30, ("product_delete", {"id": 2}), ("checkout", {"customer_id": 3, "address": "x"})],
+        shoppers=[(i, f"N{i}", f"m{i}", None, None, START) for i in range(1, 31)],
+        products=[(i, f"P{i}", f"s{i}", None, price, None, START) for i in (1, 2)], inventory=[(1, 1, 5, 1, START)],
+        shop_orders=[(1, "ORD-1", 1, "pending", price, None, None, START, START)], order_lines=[(1, 1, 1, 1, price)],
+        saved_products=[(i, "cart", i, 1, 1, START) for i in range(1, 31)] + [(31, "cart", 3, 2, 1, START)],
+    )
+    _same_as_replay(spark, folder)
+    assert max(sizes) < 100
