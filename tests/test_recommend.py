@@ -70,3 +70,25 @@ def test_only_each_products_best_partners_are_sent_to_be_ranked(spark):
 def test_even_keys_go_to_a_part_each(spark, parts):
     keys = spark.createDataFrame([(key,) for key in R._even_keys(spark, parts)], "key int").repartition(parts, "key")
     assert [len(part) for part in keys.rdd.glom().collect()] == [1] * parts
+
+
+def test_a_common_word_does_not_pair_a_question_with_the_whole_catalog(spark, monkeypatch):
+    # All products but one have the word "the"; 20 of them are lamps, the last ones the cheapest.
+    names = [(i, "the lamp" if i % 20 == 0 else "the cup", Decimal(500 - i)) for i in range(1, 401)] + [(401, "a lamp", Decimal(1))]
+    products = spark.createDataFrame(names, "id long, name string, price decimal(10,2)").selectExpr(
+        "*", "'' sku", "'' description", "'' category", "cast(null as timestamp) created_at")
+    stock = products.selectExpr("id", "id product_id", "1 quantity", "cast(null as int) low_stock_threshold")
+    questions = spark.createDataFrame(
+        [(1, "the lamp", None), (2, "the", None), (3, "the lamp", Decimal("50.00"))], "request_id long, message string, budget decimal(12,2)")
+    sizes, top = [], R.top_per_group
+
+    def counted(rows, group, *rest):
+        sizes.extend([rows.count()] if group == ["question"] else [])
+        return top(rows, group, *rest)
+
+    monkeypatch.setattr(R, "top_per_group", counted)
+    best = {(r.request_id, r.rank): r.product_id for r in R.match_products(questions, products, stock, 3).collect()}
+    assert best == {
+        (1, 1): 400, (1, 2): 380, (1, 3): 360, (2, 1): 400, (2, 2): 399, (2, 3): 398, (3, 1): 401,
+    }
+    assert sizes and sum(sizes) < 60
